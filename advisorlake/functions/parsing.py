@@ -94,7 +94,7 @@ def serial_to_timestamp(serial: Column) -> Column:
 def text_to_date(text: Column) -> Column:
     """ISO ``yyyy-MM-dd`` first, then day-first ``dd/MM/yyyy``; else NULL."""
     t = F.trim(text)
-    return F.coalesce(F.try_to_date(t, F.lit("yyyy-MM-dd")), F.try_to_date(t, F.lit("dd/MM/yyyy")))
+    return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.try_to_date(t, "dd/MM/yyyy"))
 
 
 def parse_timestamp(cell: Column) -> Column:
@@ -126,7 +126,7 @@ def name_token(name: Column, index: int) -> Column:
 
 def file_name_date(name: Column, index: int) -> Column:
     """Data date written as ``yyyyMMdd`` at the given token of a report name."""
-    return F.try_to_date(name_token(name, index), F.lit("yyyyMMdd"))
+    return F.try_to_date(name_token(name, index), "yyyyMMdd")
 
 
 def export_time(name: Column) -> Column:
