@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from advisorlake.functions.parsing import (advisor_code, is_blank, month_start, parse_brl,
                                            parse_date, parse_percent, parse_timestamp, to_number,
                                            to_whole)
-from advisorlake.operators.files import data_date_of, discover_reports
+from advisorlake.operators.files import data_date_of, discover_reports, latest_file
 from advisorlake.schemas import MONEY, ORDER_FOOTER_PATTERN, PRICE, REPORTS
 
 DATA_HEADER = "Data"
@@ -162,16 +162,66 @@ def order_file_dates(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
         F.coalesce("dropped_rows", F.lit(0)).cast("bigint").alias("dropped_rows"))
 
 
-def position_rows_with_reason(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
-    """Typed position rows with the file's target month and why a load rejects them."""
-    rows = data_rows(landed, report_rows, "positivador")
-    typed = rows.select("file_path", "row_num", "data_date",
-                        month_start(F.col("data_date")).alias("target_month"),
-                        *_typed("positivador"))
-    reason = (F.when(F.col("data_posicao").isNull(), F.lit("invalid_date"))
-              .when(month_start(F.col("data_posicao")) != F.col("target_month"),
-                    F.lit("outside_month")))
-    return typed.select("*", reason.alias("reason"))
+# Columns whose non-blank cells may still become NULL (not a whole number).
+CODE_COLUMNS = ("codigo_cliente", "quantidade")
+
+
+def _values_nulled(report: str) -> Column:
+    """Per row: how many code or quantity cells are filled but parse to NULL."""
+    counts = [(~is_blank(cell_of(label)) & parse_cell(kind, cell_of(label)).isNull()).cast("int")
+              for label, column, kind in REPORTS[report].headers if column in CODE_COLUMNS]
+    total = counts[0]
+    for c in counts[1:]:
+        total = total + c
+    return total
+
+
+def typed_report_rows(landed: DataFrame, report_rows: DataFrame, report: str) -> DataFrame:
+    """Every data row of a report's files, typed, with what a load would do with it.
+
+    Columns: ``file_path``, ``row_num``, ``target_month`` (the month a load of
+    the file replaces; NULL when the file cannot be loaded), ``reason`` (why a
+    load refuses the row, NULL when it writes it), ``values_nulled`` and the
+    table's columns without ``id``.
+    """
+    spec = REPORTS[report]
+    columns = [c for c in spec.schema.fieldNames() if c != "id"]
+    if spec.is_order:
+        rows = order_rows_with_reason(landed, report_rows, report)
+        rows = rows.select("*", month_start(F.col("reference_date")).alias("target_month"))
+    else:
+        rows = data_rows(landed, report_rows, report)
+        rows = rows.select("*", month_start(F.col("data_date")).alias("target_month"))
+    typed = rows.select("file_path", "row_num", "target_month", "data_date",
+                        *([] if not spec.is_order else ["reason"]),
+                        _values_nulled(report).alias("values_nulled"), *_typed(report))
+    if report == "saldo":
+        typed = typed.withColumn("data_saldo", F.col("data_date")).withColumn(
+            "reason", F.lit(None).cast("string"))
+    elif report == "positivador":
+        reason = (F.when(F.col("data_posicao").isNull(), F.lit("invalid_date"))
+                  .when(month_start(F.col("data_posicao")) != F.col("target_month"),
+                        F.lit("outside_month")))
+        typed = typed.withColumn("reason", reason)
+    return typed.select("file_path", "row_num", "target_month", "reason", "values_nulled", *columns)
+
+
+def quarantine_rejected_rows(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
+    """Sheet rows that the loads of each report's newest file refuse, with the reason.
+
+    Files that fail (no rows, no data date, no valid order date) give no rows.
+    """
+    newest = latest_file(discover_reports(landed)).select("file_path")
+    parts = []
+    for report in REPORTS:
+        rows = typed_report_rows(landed, report_rows, report)
+        parts.append(rows.join(F.broadcast(newest), "file_path")
+                     .where(F.col("target_month").isNotNull() & F.col("reason").isNotNull())
+                     .select("file_path", "row_num", "reason"))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def _spec_frame(spark: SparkSession) -> DataFrame:

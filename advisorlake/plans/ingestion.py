@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorlake.operators import cleaning, files
+from advisorlake.operators import cleaning, files, lookups
+from advisorlake.plans import loading
+from advisorlake.schemas import REPORTS
 from advisorlake.sources.tables import TableFolder
 
 
@@ -87,3 +89,94 @@ def run_report_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
 def run_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return cleaning.header_drift(t.landed_files, t.report_rows)
+
+
+# ---------------------------------------------------------------- loads
+# Loads write to a warehouse. The registered runs build a new warehouse below
+# the session's storage root from the tables of ``folder`` and return the
+# loaded table (or log) read back from it.
+
+def _newest_path(t: TableFolder, report: str) -> str | None:
+    row = (files.latest_file(files.discover_reports(t.landed_files))
+           .where(F.col("report") == report).select("file_path").first())
+    return row[0] if row else None
+
+
+def _load_newest(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    table = REPORTS[report].table
+    lookup = {"positions": ["professions"], "balances": [],
+              "fixed_income_orders": ["asset_types"], "equity_orders": ["asset_types"]}[table]
+    wh = loading.seeded_warehouse(spark, folder, f"load_{table}",
+                                  [table, "file_ledger", *lookup])
+    path = _newest_path(t, report)
+    if path is not None:
+        loading.load_file(wh, t.landed_files, t.report_rows, report, path)
+    return wh.table(REPORTS[report].table)
+
+
+def run_load_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions after loading the newest position report."""
+    return _load_newest(spark, folder, "positivador")
+
+
+def run_load_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances after loading the newest balance report."""
+    return _load_newest(spark, folder, "saldo")
+
+
+def run_load_fixed_income_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed-income orders after loading the newest fixed-income order report."""
+    return _load_newest(spark, folder, "ordens_rf")
+
+
+def run_load_equity_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Equity orders after loading the newest equity order report."""
+    return _load_newest(spark, folder, "ordens_rv")
+
+
+def run_ingest_new_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One ingestion run over the landing folder: action per discovered file."""
+    t = TableFolder(spark, folder)
+    wh = loading.seeded_warehouse(spark, folder, "ingest_new_reports")
+    return loading.ingest_new_reports(wh, t.landed_files, t.report_rows)
+
+
+def run_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load audit written by one ingestion run."""
+    t = TableFolder(spark, folder)
+    wh = loading.seeded_warehouse(spark, folder, "load_audit")
+    loading.ingest_new_reports(wh, t.landed_files, t.report_rows)
+    return wh.load_audit()
+
+
+def run_backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog load: newest file per report and target month, months ascending."""
+    t = TableFolder(spark, folder)
+    wh = loading.seeded_warehouse(spark, folder, "backfill_reports")
+    return loading.backfill_reports(wh, t.landed_files, t.report_rows)
+
+
+def run_quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows the loads of the newest files refuse, with the reason."""
+    t = TableFolder(spark, folder)
+    return cleaning.quarantine_rejected_rows(t.landed_files, t.report_rows)
+
+
+def run_restatement_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-client preview of what the newest position report changes."""
+    t = TableFolder(spark, folder)
+    return loading.restatement_changes(t.positions, t.landed_files, t.report_rows)
+
+
+def run_register_professions(spark: SparkSession, folder: str) -> DataFrame:
+    """Professions list with every profession seen in positions added."""
+    t = TableFolder(spark, folder)
+    return lookups.register_professions(t.table("professions"), t.positions)
+
+
+def run_register_asset_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Asset type list with unseen fixed-income and equity product types added."""
+    t = TableFolder(spark, folder)
+    return lookups.register_asset_types(t.table("asset_types"), t.fixed_income_orders,
+                                        t.equity_orders)
