@@ -124,3 +124,29 @@ def run_volume_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 def run_breakdown_advisor_order(spark: SparkSession, folder: str) -> DataFrame:
     """Chart order of advisors in each breakdown."""
     return breakdowns.breakdown_advisor_order(_figures(TableFolder(spark, folder)))
+
+
+VIEW_NAMES = ("advisor_monthly", "office_monthly", "client_profiles")
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the advisor, office and client results as temporary SQL views.
+
+    Registering again replaces the views. Returns each view's row count,
+    computed lazily through SQL on the views themselves.
+    """
+    t = TableFolder(spark, folder)
+    kpis.advisor_monthly(t.positions, t.fixed_income_orders, t.equity_orders, t.balances) \
+        .createOrReplaceTempView("advisor_monthly")
+    kpis.office_monthly(t.positions, t.fixed_income_orders, t.equity_orders, t.balances) \
+        .createOrReplaceTempView("office_monthly")
+    clients.client_profiles(t.positions, t.balances, t.equity_orders) \
+        .createOrReplaceTempView("client_profiles")
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM {name}" for name in VIEW_NAMES)
+    return spark.sql(counts)
+
+
+def run_register_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Named SQL views over the current tables, with their row counts."""
+    return register_views(spark, folder)

@@ -58,3 +58,12 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the storage root for one run of one job."""
     return f"{storage_root(spark)}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Number of tasks for partitioned writes: the session's shuffle parallelism.
+
+    Naming the count keeps adaptive execution from merging a small shuffle
+    into one task, which would then write every partition folder alone.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
