@@ -19,17 +19,14 @@ def mask_amount(value: Column) -> Column:
     12345.67 -> ``12***.**``, -12345.67 -> ``-12***.**``, 7.5 -> ``7.**``,
     999.999 -> ``10**.**``.
     """
-    rounded = F.abs(value).cast("decimal(38,6)")
-    rounded = F.round(rounded, 2).cast("decimal(38,2)")
-    integer_part = F.substring_index(rounded.cast("string"), ".", 1)
-    digits = F.length(integer_part)
-    masked = F.when(digits > 2, F.concat(F.substring(integer_part, 1, 2),
-                                         F.repeat(F.lit("*"), digits - 2))).otherwise(integer_part)
-    body = F.concat(masked, F.lit(".**"))
+    # Round half up on decimals: the text of the rounded magnitude, e.g. "12345.67".
+    text = F.round(F.abs(value).cast("decimal(38,6)"), 2).cast("decimal(38,2)").cast("string")
+    # Every character of the integer part after the first two becomes '*'.
+    integer_part = F.regexp_replace(F.substring_index(text, ".", 1), "(?<=..).", "*")
+    sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(value == 0, F.lit("0"))
-            .when(value < 0, F.concat(F.lit("-"), body))
-            .otherwise(body))
+            .otherwise(F.concat(sign, integer_part, F.lit(".**"))))
 
 
 def mask_count(value: Column) -> Column:

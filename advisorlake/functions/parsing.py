@@ -54,11 +54,13 @@ def to_whole(cell: Column) -> Column:
 
 
 def advisor_code(value: Column) -> Column:
-    """Advisor code as text prefixed with ``A`` unless it already starts with it."""
-    text = F.trim(value)
-    return (F.when(text.isNull() | (text == ""), F.lit(None).cast("string"))
-            .when(text.startswith("A"), text)
-            .otherwise(F.concat(F.lit("A"), text)))
+    """Advisor code as text prefixed with ``A`` unless it already starts with it.
+
+    The text is kept as written; a blank value is NULL.
+    """
+    return (F.when(value.isNull() | (F.trim(value) == ""), F.lit(None).cast("string"))
+            .when(value.startswith("A"), value)
+            .otherwise(F.concat(F.lit("A"), value)))
 
 
 def brl_text(text: Column, drop: str = "") -> Column:
