@@ -19,3 +19,47 @@ def reference_sql(name: str) -> str:
 def reference_sql_names() -> list[str]:
     """Names of the queries that have reference SQL in this package."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+# Reference queries that read other queries' results as views.
+REFERENCE_SQL_VIEWS = {
+    "client_profiles": ["activation_300k"],
+    "activation_cohorts": ["activation_300k"],
+    "client_profile_conflicts": ["client_profiles"],
+    "label_encoding": ["advisor_monthly"],
+    "masked_advisor_table": ["advisor_monthly", "label_encoding"],
+    "masked_preview": ["masked_advisor_table"],
+    "revenue_breakdown": ["advisor_monthly", "label_encoding"],
+    "custody_breakdown": ["advisor_monthly", "label_encoding"],
+    "inflow_breakdown": ["advisor_monthly", "label_encoding"],
+    "client_mix_breakdown": ["advisor_monthly", "label_encoding"],
+    "volume_breakdown": ["advisor_monthly", "label_encoding"],
+    "breakdown_advisor_order": ["revenue_breakdown", "custody_breakdown", "inflow_breakdown",
+                                "client_mix_breakdown", "volume_breakdown"],
+    "kpi_reconciliation": ["office_monthly", "advisor_monthly"],
+}
+
+
+def _body(name: str) -> str:
+    return "\n".join(line for line in reference_sql(name).splitlines()
+                     if not line.lstrip().startswith("--"))
+
+
+def standalone_reference_sql(name: str) -> str:
+    """A reference query with the queries it reads inlined as common table expressions."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in REFERENCE_SQL_VIEWS.get(n, []):
+            visit(dep)
+            if dep not in order:
+                order.append(dep)
+
+    visit(name)
+    if not order:
+        return reference_sql(name)
+    ctes = ",\n".join(f"{dep} AS (\n{_body(dep)}\n)" for dep in order)
+    body = _body(name).lstrip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
