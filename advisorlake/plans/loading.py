@@ -81,31 +81,42 @@ def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report:
     table = spec.table
     file_rows = report_rows.where(F.col("file_path") == file_path)
     file_landed = landed.where(F.col("file_path") == file_path)
-    month = target_month_of(file_landed, file_rows, report, file_path)
+    if file_rows.limit(1).count() == 0:
+        return LoadOutcome(file_path, report, "failed")
+
+    # Typed rows are staged once; validation, counts and the batch read them back.
+    typed = wh.stage(f"typed_{table}", cleaning.typed_report_rows(file_landed, file_rows, report))
+    counts = typed.agg(F.count(F.lit(1)).alias("read"),
+                       F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+                       F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("values_nulled"))),
+                                  F.lit(0)).alias("nulled"),
+                       F.coalesce(F.max("row_num"), F.lit(1)).alias("last_row"),
+                       F.max("target_month").alias("month")).first()
+    if spec.is_order:
+        month = counts["month"]
+    else:
+        routed = files.route_reports(file_landed)
+        row = routed.select(month_start(F.col("data_date"))).first()
+        month = row[0] if row else None
     if month is None:
         return LoadOutcome(file_path, report, "failed")
 
-    typed = cleaning.typed_report_rows(file_landed, file_rows, report)
-    typed = wh.stage(f"typed_{table}", typed)
-    kept = typed.where(F.col("reason").isNull())
-    rejected = typed.where(F.col("reason").isNotNull())
     first_id = wh.max_id(table)
     columns = [c for c in spec.schema.fieldNames() if c != "id"]
     # Row numbers are unique within a file, so max id + row number is a fresh,
     # distinct id for every written row without numbering them in one task.
-    batch = kept.select((F.lit(first_id) + F.col("row_num") - 1).cast("bigint").alias("id"),
-                        *columns)
+    batch = typed.where(F.col("reason").isNull()).select(
+        (F.lit(first_id) + F.col("row_num") - 1).cast("bigint").alias("id"), *columns)
     staged = wh.stage(table, batch)
-    counts = typed.agg(F.count(F.lit(1)).alias("read"),
-                       F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-                       F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("values_nulled"))),
-                                  F.lit(0)).alias("nulled")).first()
     outcome = LoadOutcome(file_path, report, "loaded", month,
                           rows_read=counts["read"], rows_rejected=counts["rejected"],
                           rows_removed=wh.month_rows(table, month),
-                          rows_inserted=staged.count(), values_nulled=counts["nulled"])
+                          rows_inserted=counts["read"] - counts["rejected"],
+                          values_nulled=counts["nulled"])
 
     wh.replace_month(table, month, staged)
+    # Ids up to first_id + last_row - 1 are now taken, whether written or not.
+    wh.mark_ids(table, first_id + counts["last_row"] - 1)
     if table == "positions":
         wh.append_lookup("professions", wh.stage("new_professions", lookups.new_professions(
             wh.table("professions"), staged)))
@@ -115,7 +126,8 @@ def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report:
     elif table == "equity_orders":
         wh.append_lookup("asset_types", wh.stage("new_asset_types", lookups.new_asset_types(
             wh.table("asset_types"), None, staged)))
-    wh.append_quarantine(rejected.select("file_path", "row_num", "reason"))
+    wh.append_quarantine(typed.where(F.col("reason").isNotNull())
+                         .select("file_path", "row_num", "reason"))
     audit = {k: v for k, v in asdict(outcome).items()
              if k in ("file_path", "rows_read", "rows_rejected", "rows_removed", "rows_inserted",
                       "values_nulled")}
@@ -147,8 +159,15 @@ def ingest_new_reports(wh: Warehouse, landed: DataFrame, report_rows: DataFrame,
     log = wh.ledger_log()
     newest = files.latest_file(discovered).select("file_path", F.lit(True).alias("is_newest"))
     changed = files.changed_files(discovered, log).select("file_path", "should_load")
-    skipped = files.skip_loaded_dates(discovered, log, wh.table("positions"),
-                                      wh.table("balances")).select("file_path", "already_loaded")
+    # Only the months of the snapshot files' data dates can hold those dates, so
+    # the stored tables are read with partition pruning.
+    months = [r[0] for r in files.route_reports(landed)
+              .where(F.col("report").isin(*files.SNAPSHOT_REPORTS) & F.col("data_date").isNotNull())
+              .select(month_start(F.col("data_date"))).distinct().collect()]
+    positions = wh.fact_with_month("positions").where(F.col("month").isin(months))
+    balances = wh.fact_with_month("balances").where(F.col("month").isin(months))
+    skipped = files.skip_loaded_dates(discovered, log, positions, balances).select(
+        "file_path", "already_loaded")
     # One row per landed file: file-level metadata that the driver may hold.
     decisions = (discovered.join(newest, "file_path", "left")
                  .join(changed, "file_path", "left")
