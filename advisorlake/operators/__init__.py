@@ -37,6 +37,7 @@ REFERENCE_SQL_VIEWS = {
     "breakdown_advisor_order": ["revenue_breakdown", "custody_breakdown", "inflow_breakdown",
                                 "client_mix_breakdown", "volume_breakdown"],
     "kpi_reconciliation": ["office_monthly", "advisor_monthly"],
+    "advisor_month_over_month": ["advisor_monthly"],
 }
 
 

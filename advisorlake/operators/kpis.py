@@ -199,3 +199,26 @@ def position_duplicates(positions: DataFrame) -> DataFrame:
                  F.count_distinct("row_value").alias("variants"),
                  F.count_distinct("row_date").alias("dates"))
             .where(F.col("row_count") > 1))
+
+
+TREND_MEASURES = ["net_total", "captacao_liquida_total", "receita_bruta_total"]
+
+
+def advisor_month_over_month(advisor_figures: DataFrame) -> DataFrame:
+    """Custody, net inflow and revenue per advisor-month beside the previous month's.
+
+    The previous month is the previous calendar month of the same advisor,
+    found by an equi-join on (advisor, month - 1), so a gap gives NULL rather
+    than an older month and no advisor's history is gathered in one task.
+    NULL advisors or months never match.
+    """
+    current = advisor_figures.select("data_referencia", "codigo_assessor", *TREND_MEASURES)
+    previous = advisor_figures.select(
+        F.add_months(F.col("data_referencia"), 1).alias("data_referencia"), "codigo_assessor",
+        *[F.col(m).alias(f"{m}_anterior") for m in TREND_MEASURES])
+    joined = current.join(previous, list(ADVISOR_KEYS), "left")
+    return joined.select(
+        "data_referencia", "codigo_assessor",
+        *[c for m in TREND_MEASURES for c in (
+            F.col(m), F.col(f"{m}_anterior"),
+            (F.col(m) - F.col(f"{m}_anterior")).cast("decimal(31,4)").alias(f"{m}_variacao"))])

@@ -150,3 +150,8 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 def run_register_views(spark: SparkSession, folder: str) -> DataFrame:
     """Named SQL views over the current tables, with their row counts."""
     return register_views(spark, folder)
+
+
+def run_advisor_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Advisor custody, net inflow and revenue against the previous calendar month."""
+    return kpis.advisor_month_over_month(_figures(TableFolder(spark, folder)))
