@@ -37,6 +37,9 @@ def client_inflow_history(positions: DataFrame, threshold=ACTIVATION_THRESHOLD)
                    & F.col("data_posicao").isNotNull())
             .select("id", "codigo_cliente", "data_posicao", "captacao_liquida_em_m",
                     month_start(F.col("data_posicao")).alias("data_referencia"))
+            # Redundant with the date filter, but stated so that both uses of these
+            # rows below plan the same exchange, which Spark then runs once.
+            .where(F.col("data_referencia").isNotNull())
             .withColumn("spike", x >= F.lit(threshold)))
 
     # Level 1: order inside one client-month.
