@@ -38,6 +38,12 @@ REFERENCE_SQL_VIEWS = {
                                 "client_mix_breakdown", "volume_breakdown"],
     "kpi_reconciliation": ["office_monthly", "advisor_monthly"],
     "advisor_month_over_month": ["advisor_monthly"],
+    "register_views": ["advisor_monthly", "office_monthly", "client_profiles"],
+    "load_positions": ["latest_file", "route_reports", "clean_positions_report"],
+    "load_balances": ["latest_file", "route_reports", "clean_balances_report"],
+    "load_fixed_income_orders": ["latest_file", "order_file_dates", "clean_fixed_income_report"],
+    "load_equity_orders": ["latest_file", "order_file_dates", "clean_equity_report"],
+    "restatement_changes": ["latest_file", "route_reports", "clean_positions_report"],
 }
 
 
