@@ -186,19 +186,33 @@ def position_duplicates(positions: DataFrame) -> DataFrame:
     """Client-months held by more than one positions row.
 
     ``variants`` counts distinct rows ignoring ``id`` (NULLs equal) and ``dates``
-    counts distinct snapshot times, NULL included as a value.
+    counts distinct snapshot times, NULL included as a value. A narrow count
+    finds the duplicated client-months first; only their rows, a small share
+    of the table, are then compared column by column.
     """
+    keyed = positions.where(F.col("codigo_cliente").isNotNull()).withColumn(
+        "data_referencia", month_start(F.col("data_posicao")))
+    keys = ["codigo_cliente", "data_referencia"]
+    counts = (keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+              .where(F.col("row_count") > 1))
     columns = [c for c in positions.columns if c != "id"]
-    rows = positions.where(F.col("codigo_cliente").isNotNull()).select(
-        "codigo_cliente",
-        month_start(F.col("data_posicao")).alias("data_referencia"),
-        F.struct(*columns).alias("row_value"),
-        F.struct("data_posicao").alias("row_date"))
-    return (rows.groupBy("codigo_cliente", "data_referencia")
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct("row_value").alias("variants"),
-                 F.count_distinct("row_date").alias("dates"))
-            .where(F.col("row_count") > 1))
+    # NULL months must match too, so the join uses null-safe equality.
+    k = keyed.alias("k")
+    c = counts.alias("c")
+    condition = ((F.col("k.codigo_cliente") == F.col("c.codigo_cliente"))
+                 & F.col("k.data_referencia").eqNullSafe(F.col("c.data_referencia")))
+    rows = (k.join(c, condition, "left_semi")
+            .select(*[F.col(f"k.{x}") for x in keys],
+                    F.struct(*[F.col(f"k.{x}") for x in columns]).alias("row_value"),
+                    F.struct(F.col("k.data_posicao")).alias("row_date")))
+    variants = rows.groupBy(*keys).agg(F.count_distinct("row_value").alias("variants"),
+                                       F.count_distinct("row_date").alias("dates"))
+    v = variants.alias("v")
+    return (c.join(v, (F.col("c.codigo_cliente") == F.col("v.codigo_cliente"))
+                   & F.col("c.data_referencia").eqNullSafe(F.col("v.data_referencia")))
+            .select(F.col("c.codigo_cliente").alias("codigo_cliente"),
+                    F.col("c.data_referencia").alias("data_referencia"),
+                    "row_count", "variants", "dates"))
 
 
 TREND_MEASURES = ["net_total", "captacao_liquida_total", "receita_bruta_total"]

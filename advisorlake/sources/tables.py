@@ -10,10 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from advisorlake.schemas import LANDED_FILES, REPORT_ROWS, TABLE_SCHEMAS
+
+# Declared schemas of the tables a folder may hold; reading with them skips
+# schema inference and fails fast when a file's columns or types drift.
+DECLARED_SCHEMAS = {**TABLE_SCHEMAS, "landed_files": LANDED_FILES, "report_rows": REPORT_ROWS}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a table folder; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in DECLARED_SCHEMAS:
+        reader = reader.schema(DECLARED_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class TableFolder:
