@@ -44,9 +44,37 @@ REFERENCE_SQL_VIEWS = {
     "load_fixed_income_orders": ["latest_file", "order_file_dates", "clean_fixed_income_report"],
     "load_equity_orders": ["latest_file", "order_file_dates", "clean_equity_report"],
     "restatement_changes": ["latest_file", "route_reports", "clean_positions_report"],
+    "ingest_new_reports": ["discover_reports", "route_reports", "order_file_dates", "latest_file",
+                           "changed_files", "skip_loaded_dates", "clean_positions_report",
+                           "clean_balances_report", "clean_fixed_income_report",
+                           "clean_equity_report"],
+    "backfill_reports": ["discover_reports", "route_reports", "order_file_dates",
+                         "clean_positions_report", "clean_balances_report",
+                         "clean_fixed_income_report", "clean_equity_report"],
 }
 
 
+def standalone_sql_text(sql: str, views: list[str]) -> str:
+    """Any SQL text with the named reference queries inlined as common table expressions."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in REFERENCE_SQL_VIEWS.get(n, []):
+            visit(dep)
+            if dep not in order:
+                order.append(dep)
+        if n not in order:
+            order.append(n)
+
+    for v in views:
+        visit(v)
+    ctes = ",\n".join(f"{dep} AS (\n{_body(dep)}\n)" for dep in order)
+    body = "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).lstrip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
 def _body(name: str) -> str:
     return "\n".join(line for line in reference_sql(name).splitlines()
                      if not line.lstrip().startswith("--"))
