@@ -35,6 +35,10 @@ def build_session(master: str | None = None, app_name: str = "advisorlake",
     return builder.getOrCreate()
 
 
+# Private folders of local sessions that were started without a shared folder.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
@@ -44,16 +48,19 @@ def storage_root(spark: SparkSession) -> str:
     own; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
+    if spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder for this job")
     root = tempfile.mkdtemp(prefix="advisorlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    _LOCAL_ROOTS[app] = root
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
