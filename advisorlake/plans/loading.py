@@ -117,15 +117,7 @@ def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report:
     wh.replace_month(table, month, staged)
     # Ids up to first_id + last_row - 1 are now taken, whether written or not.
     wh.mark_ids(table, first_id + counts["last_row"] - 1)
-    if table == "positions":
-        wh.append_lookup("professions", wh.stage("new_professions", lookups.new_professions(
-            wh.table("professions"), staged)))
-    elif table == "fixed_income_orders":
-        wh.append_lookup("asset_types", wh.stage("new_asset_types", lookups.new_asset_types(
-            wh.table("asset_types"), staged, None)))
-    elif table == "equity_orders":
-        wh.append_lookup("asset_types", wh.stage("new_asset_types", lookups.new_asset_types(
-            wh.table("asset_types"), None, staged)))
+    register_lookups(wh, table, staged)
     wh.append_quarantine(typed.where(F.col("reason").isNotNull())
                          .select("file_path", "row_num", "reason"))
     audit = {k: v for k, v in asdict(outcome).items()
@@ -138,6 +130,26 @@ def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report:
     return outcome
 
 
+def register_lookups(wh: Warehouse, table: str, staged: DataFrame) -> None:
+    """Append the batch's unseen professions or product types to the lookup lists.
+
+    A cheap emptiness check comes first; numbering new values only runs when
+    the batch brings some.
+    """
+    if table == "positions":
+        if lookups.unseen_professions(wh.table("professions"), staged).isEmpty():
+            return
+        new = lookups.new_professions(wh.table("professions"), staged)
+        wh.append_lookup("professions", wh.stage("new_professions", new))
+    elif table in ("fixed_income_orders", "equity_orders"):
+        fi = staged if table == "fixed_income_orders" else None
+        eq = staged if table == "equity_orders" else None
+        if lookups.unseen_asset_types(wh.table("asset_types"), fi, eq).isEmpty():
+            return
+        new = lookups.new_asset_types(wh.table("asset_types"), fi, eq)
+        wh.append_lookup("asset_types", wh.stage("new_asset_types", new))
+
+
 def record_files(wh: Warehouse, loaded_landed: DataFrame, processed_at: datetime | None = None
                  ) -> None:
     """Append ledger entries for landed files that were loaded."""
