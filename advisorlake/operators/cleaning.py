@@ -73,6 +73,16 @@ def report_files(landed: DataFrame, report: str) -> DataFrame:
             .withColumn("data_date", data_date_of(F.col("report"), F.col("file_name"))))
 
 
+def report_headers(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
+    """Header maps of every discovered report file.
+
+    Built the same way for every report, so a job that cleans several reports
+    plans one identical subquery that Spark runs once.
+    """
+    files = discover_reports(landed).select("file_path")
+    return sheet_headers(report_rows.join(F.broadcast(files), "file_path"))
+
+
 def data_rows(landed: DataFrame, report_rows: DataFrame, report: str) -> DataFrame:
     """Sheet rows after the header of one report's files, with the file's header map.
 
@@ -80,8 +90,7 @@ def data_rows(landed: DataFrame, report_rows: DataFrame, report: str) -> DataFra
     """
     files = report_files(landed, report).select("file_path", "report", "modified_at", "data_date")
     rows = report_rows.where(F.col("row_num") > 1).join(F.broadcast(files), "file_path")
-    return rows.join(sheet_headers(report_rows.join(F.broadcast(files.select("file_path")),
-                                                    "file_path")), "file_path", "left")
+    return rows.join(report_headers(landed, report_rows), "file_path", "left")
 
 
 def _typed(report: str) -> list[Column]:
@@ -286,7 +295,7 @@ def report_parse_errors(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
         typed_labels = landed.sparkSession.createDataFrame(
             [(label,) for label, _ in typed_headers], "header string")
         files = F.broadcast(report_files(landed, report).select("file_path"))
-        present = (sheet_headers(report_rows.join(files, "file_path"))
+        present = (report_headers(landed, report_rows).join(files, "file_path")
                    .select("file_path", F.explode(F.map_keys("headers")).alias("header"))
                    .join(F.broadcast(typed_labels), "header"))
         parts.append(present.join(cells, ["file_path", "header"], "left").select(

@@ -58,21 +58,6 @@ class LoadOutcome:
     values_nulled: int = 0
 
 
-def target_month_of(landed: DataFrame, report_rows: DataFrame, report: str,
-                    file_path: str) -> date | None:
-    """The month a load of the file would replace, or None when it would fail."""
-    if report_rows.where(F.col("file_path") == file_path).limit(1).count() == 0:
-        return None
-    if REPORTS[report].is_order:
-        dates = cleaning.order_file_dates(landed.where(F.col("file_path") == file_path),
-                                          report_rows.where(F.col("file_path") == file_path))
-        row = dates.select("reference_month").first()
-    else:
-        routed = files.route_reports(landed.where(F.col("file_path") == file_path))
-        row = routed.select(month_start(F.col("data_date")).alias("m")).first()
-    return row[0] if row else None
-
-
 def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report: str,
               file_path: str, processed_at: datetime | None = None,
               record: bool = True) -> LoadOutcome:
