@@ -147,13 +147,12 @@ def ledger_records(log: DataFrame, loaded: DataFrame, processed_at: datetime | C
         stamp = processed_at
     else:
         stamp = F.lit(processed_at).cast("timestamp")
-    # One row: the last sequence number, attached through a constant key.
-    last = log.agg(F.coalesce(F.max("load_seq"), F.lit(0)).alias("_last"), F.lit(1).alias("_one"))
+    # The last sequence number is a scalar subquery, evaluated once.
+    last = log.agg(F.coalesce(F.max("load_seq"), F.lit(0))).scalar()
     # The batch holds one row per loaded file, so numbering it in one window is cheap.
     order = Window.orderBy("modified_at", "file_name")
-    numbered = loaded.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
-    return numbered.select(
-        (F.col("_last") + F.row_number().over(order)).alias("load_seq"),
+    return loaded.select(
+        (last + F.row_number().over(order)).alias("load_seq"),
         F.col("file_name").alias("nome_arquivo"),
         target_table_of(F.col("report")).alias("nome_tabela"),
         F.col("modified_at").alias("ultima_modificacao"),

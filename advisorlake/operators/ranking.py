@@ -36,9 +36,7 @@ def sorted_codes(values: DataFrame, column: str, code: str = "code",
              .select(column, (F.col("_offset") + F.col("_local")).cast("int").alias(code)))
     if not null_last:
         return coded
-    # Both sides hold at most one row: the NULL value and the count of values.
-    total = sizes.agg(F.coalesce(F.sum("_size"), F.lit(0)).cast("int").alias(code),
-                      F.lit(1).alias("_one"))
-    nulls = (distinct.where(F.col(column).isNull()).withColumn("_one", F.lit(1))
-             .join(F.broadcast(total), "_one").select(column, code))
+    # The NULL value (at most one row) takes the count of values, a scalar subquery.
+    total = sizes.agg(F.coalesce(F.sum("_size"), F.lit(0)).cast("int")).scalar()
+    nulls = distinct.where(F.col(column).isNull()).select(column, total.alias(code))
     return coded.unionByName(nulls)
