@@ -34,3 +34,20 @@ def word_count(text: Column) -> Column:
     blanks = (F.when(F.element_at(parts, 1) == "", 1).otherwise(0)
               + F.when((F.size(parts) > 1) & (F.element_at(parts, -1) == ""), 1).otherwise(0))
     return F.coalesce(F.size(parts) - blanks, F.lit(0)).cast("long")
+
+
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Add ``key`` and ``key2``: 96 bits of hash over identifier and text.
+
+    They find a document again after its rows were taken apart, also where the
+    identifier is NULL or repeated; equal rows share them and any result.
+    """
+    return docs.withColumns({"key": F.xxhash64("doc_id", "text"), "key2": F.hash("text", "doc_id")})
+
+
+def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark a materialized join side of a few narrow columns for broadcast if its row count allows it.
+
+    Beyond that size it joins by shuffle, so nothing that grows is broadcast.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
