@@ -42,7 +42,7 @@ def with_text_key(docs: DataFrame) -> DataFrame:
     They find a document again after its rows were taken apart, also where the
     identifier is NULL or repeated; equal rows share them and any result.
     """
-    return docs.withColumns({"key": F.xxhash64("doc_id", "text"), "key2": F.hash("text", "doc_id")})
+    return docs.withColumns({"_text_key": F.xxhash64("doc_id", "text"), "_text_key2": F.hash("text", "doc_id")})
 
 
 def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

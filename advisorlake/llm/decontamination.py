@@ -101,22 +101,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     keyed = with_text_key(docs.select("doc_id", "text"))
 
     # Windows with enough shingles of items of their own length.
-    places = keyed.select("key", "key2", F.posexplode(shingles(F.col("text"))).alias("place", "gram"))
+    places = keyed.select("_text_key", "_text_key2", F.posexplode(shingles(F.col("text"))).alias("place", "gram"))
     needed = F.ceil(F.col("length") * (2 * similarity / (1 + similarity)) - 1e-9).cast("int")
     hits = (places.join(small_side(known), "gram")
-            .select("key", "key2", "place", F.explode("lengths").alias("length"))
-            .groupBy("key", "key2", "length").agg(F.sort_array(F.collect_set("place")).alias("places"))
+            .select("_text_key", "_text_key2", "place", F.explode("lengths").alias("length"))
+            .groupBy("_text_key", "_text_key2", "length").agg(F.sort_array(F.collect_set("place")).alias("places"))
             .withColumn("needed", needed).where(F.size("places") >= F.col("needed")))
     # The first hit of such a window has at most (length - needed) misses before it.
     dense = F.filter("places", lambda p, i: F.get("places", i + F.col("needed") - 1) - p < F.col("length"))
     starts = F.array_distinct(F.flatten(F.transform(dense, lambda p: F.sequence(
         F.greatest(p - F.col("length") + F.col("needed"), F.lit(0)), p))))
-    windows = materialize(hits.select("key", "key2", "length", starts.alias("starts")).where(F.size("starts") > 0), "windows")
+    windows = materialize(hits.select("_text_key", "_text_key2", "length", starts.alias("starts")).where(F.size("starts") > 0), "windows")
 
-    found = keyed.join(small_side(windows), ["key", "key2"]).dropDuplicates(["key", "key2", "length"])
+    found = keyed.join(small_side(windows), ["_text_key", "_text_key2"]).dropDuplicates(["_text_key", "_text_key2", "length"])
     printed = materialize(
-        found.select("doc_id", "key", "key2", "length", "starts", shingles(F.col("text")).alias("grams"))
-        .select("doc_id", "key", "key2", "length", "grams", F.explode("starts").alias("word_start"))
+        found.select("doc_id", "_text_key", "_text_key2", "length", "starts", shingles(F.col("text")).alias("grams"))
+        .select("doc_id", "_text_key", "_text_key2", "length", "grams", F.explode("starts").alias("word_start"))
         .where(F.col("word_start") + F.col("length") <= F.size("grams"))
         .withColumn("grams", F.slice("grams", F.col("word_start") + 1, F.col("length")))
         .withColumn("print", fingerprint(F.col("grams"))), "window-prints")
@@ -128,27 +128,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         .withColumn("value", _block(F.col("item_print"), start, width).bitwiseXOR(F.col("mask"))).drop("mask")
         for n, (start, width) in enumerate(BLOCKS)])
     blocks = F.array(*[_block(F.col("print"), start, width) for start, width in BLOCKS])
-    pairs = (printed.select("key", "key2", "length", "word_start", "print", F.posexplode(blocks).alias("block", "value"))
+    pairs = (printed.select("_text_key", "_text_key2", "length", "word_start", "print", F.posexplode(blocks).alias("block", "value"))
              .join(index, ["length", "block", "value"])
              .withColumn("bits", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
              .where(F.col("bits") <= radius)
-             .select("key", "key2", "length", "word_start", "item_id", "bits").distinct())
-    return (pairs.join(printed, ["key", "key2", "length", "word_start"])
+             .select("_text_key", "_text_key2", "length", "word_start", "item_id", "bits").distinct())
+    return (pairs.join(printed, ["_text_key", "_text_key2", "length", "word_start"])
             .join(small_side(items.select("item_id", "length", "item_grams")), ["item_id", "length"])
             .withColumn("similarity", weighted_similarity(F.col("grams"), F.col("item_grams")))
             .where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "key", "key2", "item_id", "length")
+            .groupBy("doc_id", "_text_key", "_text_key2", "item_id", "length")
             .agg(F.max(F.struct("similarity", (-F.col("word_start")).alias("from"), "bits")).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.from")).alias("word_start"),
-                    (F.col("length") + SHINGLE_WORDS - 1).alias("words"), "best.similarity", "best.bits", "key", "key2"))
+                    (F.col("length") + SHINGLE_WORDS - 1).alias("words"), "best.similarity", "best.bits", "_text_key", "_text_key2"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with their columns."""
-    leaking = materialize(benchmark_leaks(docs, benchmark).select("key", "key2").distinct(), "leaking")
-    return with_text_key(docs).join(small_side(leaking), ["key", "key2"], "left_anti").select(*docs.columns)
+    leaking = materialize(benchmark_leaks(docs, benchmark).select("_text_key", "_text_key2").distinct(), "leaking")
+    return with_text_key(docs).join(small_side(leaking), ["_text_key", "_text_key2"], "left_anti").select(*docs.columns)
 
 
 def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """All benchmark items found in all stored documents."""
-    return benchmark_leaks(read_stored(spark, folder, "documents"), read_stored(spark, folder, "benchmark")).drop("key", "key2")
+    return benchmark_leaks(read_stored(spark, folder, "documents"), read_stored(spark, folder, "benchmark")).drop("_text_key", "_text_key2")

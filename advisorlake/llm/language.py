@@ -224,6 +224,12 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                        label_languages(F.col("text"), field).alias("found")).select("doc_id", "held_out", "found.*")
 
 
+def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents whose words are in one learned language with at least this mean probability."""
+    field = fit(training_passages(docs))
+    return docs.where(label_languages(F.col("text"), field)["score"] >= least)
+
+
 def run_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of all stored documents."""
     return identify_languages(read_stored(spark, folder, "documents"))

@@ -43,7 +43,7 @@ GRAM = 8
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-KEY = ["key", "key2"]
+KEY = ["_text_key", "_text_key2"]
 RUN = ["anchor", "digest"]
 
 

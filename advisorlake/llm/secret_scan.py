@@ -147,24 +147,24 @@ def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel, path_
                  threshold: float = 0.5) -> DataFrame:
     """Findings that the forest believes: ``doc_id``, ``start``, ``length``, ``score`` and the document's keys."""
     found = (with_text_key(docs.select("doc_id", "text", F.col(path_col).alias("path")))
-             .select("doc_id", "key", "key2", F.explode(candidates(F.col("text"), F.col("path"))).alias("found"))
-             .select("doc_id", "key", "key2", "found.start", "found.length", array_to_vector("found.features").alias("vector")))
+             .select("doc_id", "_text_key", "_text_key2", F.explode(candidates(F.col("text"), F.col("path"))).alias("found"))
+             .select("doc_id", "_text_key", "_text_key2", "found.start", "found.length", array_to_vector("found.features").alias("vector")))
     return (forest.transform(found).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-            .where(F.col("score") >= threshold).select("doc_id", "start", "length", "score", "key", "key2"))
+            .where(F.col("score") >= threshold).select("doc_id", "start", "length", "score", "_text_key", "_text_key2"))
 
 
 def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, path_col: str = "source") -> DataFrame:
     """The documents with every finding replaced; all others stay exactly as they are."""
-    spans = materialize(find_secrets(docs, forest, path_col).groupBy("key", "key2")
-                        .agg(F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("spans")), "secrets")
+    spans = materialize(find_secrets(docs, forest, path_col).groupBy("_text_key", "_text_key2")
+                        .agg(F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("_spans")), "secrets")
     # From the last finding to the first, so that earlier positions stay valid.
-    clean = F.aggregate("spans", F.col("text"), lambda text, span: F.concat(
+    clean = F.aggregate("_spans", F.col("text"), lambda text, span: F.concat(
         F.substring(text, F.lit(1), span["start"]), F.lit(REPLACEMENT),
         F.substring(text, span["start"] + span["length"] + 1, F.length(text))))
-    return (with_text_key(docs).join(small_side(spans), ["key", "key2"], "left")
-            .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns))
+    return (with_text_key(docs).join(small_side(spans), ["_text_key", "_text_key2"], "left")
+            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns))
 
 
 def run_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in all stored documents."""
-    return find_secrets(read_stored(spark, folder, "documents"), train(invented_findings(spark))).drop("key", "key2")
+    return find_secrets(read_stored(spark, folder, "documents"), train(invented_findings(spark))).drop("_text_key", "_text_key2")

@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorlake.llm.common import materialize, read_stored
+from advisorlake.llm.common import materialize, read_stored, with_text_key
 from advisorlake.llm.components import connected_components
 
 SEED = 42
@@ -101,25 +101,40 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
         different = [F.bit_count(segment(a.bitwiseXOR(b), i + j)) for j in range(ring)]
         return reduce(and_, [reduce(lambda x, y: x + y, different[:n]) <= n * max_bits // ring for n in range(1, ring + 1)])
 
-    left = prints.select(value.alias("a"), F.posexplode(F.array(*kept)).alias("start", "key"))
-    right = prints.select(value.alias("b"), F.explode(F.array(*probes)).alias("key"))
+    left = prints.select(value.alias("a"), F.posexplode(F.array(*kept)).alias("start", "_text_key"))
+    right = prints.select(value.alias("b"), F.explode(F.array(*probes)).alias("_text_key"))
     a, b = F.col("a"), F.col("b")
     chained = reduce(lambda other, i: F.when(F.col("start") == i, chain(i, a, b)).otherwise(other), range(ring), F.lit(False))
-    return (left.join(right, "key").where((a < b) & chained)
+    return (left.join(right, "_text_key").where((a < b) & chained)
             .where(F.bit_count(a.bitwiseXOR(b)) <= max_bits).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document."""
-    marked = materialize(docs.select("doc_id", fingerprint(F.col("text"), words).alias("print")), "fingerprints")
-    prints = materialize(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "prints")
+def _groups(docs: DataFrame, words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprint of every document, and the first document of the group of every fingerprint."""
+    marked = materialize(with_text_key(docs.select("doc_id", "text")).select(
+        "doc_id", "_text_key", "_text_key2", fingerprint(F.col("text"), words).alias("print")), "fingerprints")
+    # NULL identifiers come last.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_key", "_text_key2")
+    prints = materialize(marked.groupBy("print").agg(F.min(order).alias("first")), "prints")
     groups = connected_components(similar_fingerprints(prints.select("print"), max_bits))
     named = prints.join(groups, prints["print"] == groups["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_print = named.join(smallest, "component").select("print", "component_id")
-    return marked.join(of_print, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "print", "first", F.coalesce("component", "print").alias("component"))
+    return marked, named.join(named.groupBy("component").agg(F.min("first").alias("stays")), "component")
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document."""
+    marked, groups = _groups(docs, words, max_bits)
+    return marked.join(groups.select("print", "stays"), "print").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("stays.doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest identifier of every group, with its columns."""
+    _, groups = _groups(docs, words, max_bits)
+    stays = groups.select("stays._text_key", "stays._text_key2").distinct()
+    return (with_text_key(docs).join(stays, ["_text_key", "_text_key2"], "left_semi")
+            .dropDuplicates(["_text_key", "_text_key2"]).select(*docs.columns))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,5 +59,6 @@ def test_altered_items_and_odd_rows(spark):
                    (9, 4): (0, 1.0)}
     kept = decontamination.without_leaks(docs, items)
     assert sorted(r.doc_id for r in kept.collect()) == [3, 5, 6, 7, 10, 11] and kept.columns == docs.columns
+    assert {r.key for r in kept.collect()} == {"k"}
     assert decontamination.benchmark_leaks(docs.limit(0), items).count() == 0
     assert decontamination.without_leaks(docs, items.limit(0)).count() == 13

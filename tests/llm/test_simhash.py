@@ -73,3 +73,7 @@ def test_odd_rows(spark):
     rows = [(5, None, 1, "a"), (4, " \t", 1, "a"), (9, "One two", 1, "a"), (9, "One two", 1, "a"), (3, "one  TWO", 1, None)]
     got = sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(spark.createDataFrame(rows, schema)).collect())
     assert got == [(3, 3), (4, 4), (5, 4), (9, 3), (9, 3)]
+    docs = spark.createDataFrame(rows + [(None, "something else entirely", 1, "a"), (None, "and once more", 2, "b")], schema)
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 3, 4]
