@@ -176,14 +176,16 @@ def fit(passages: list[tuple[str, str]], rounds: int = ROUNDS) -> LanguageField:
 
 def training_passages(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
     """A passage of half ``PASSAGE`` words from each of at most ``limit`` labelled documents, chosen by hash."""
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-              .select(F.xxhash64("doc_id", F.lit("passage")).alias("order"), "text", "lang")
-              .orderBy("order", "text", "lang").limit(limit))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # A hash leaves about twice the limit before anything is sorted, however large the corpus.
+    share = min(1.0, 2 * limit / max(1, labelled.count()))
+    order = F.xxhash64("doc_id", F.lit("passage"))
     words = F.split("text", WHITE_SPACE)
     half = PASSAGE // 2
     start = F.pmod("order", F.greatest(F.size(words) - half, F.lit(0)) + 1).cast("int") + 1
-    return [tuple(r) for r in chosen.select("order", F.array_join(F.slice(words, start, half), " ").alias("text"), "lang")
-            .orderBy("order", "text", "lang").select("text", "lang").collect()]
+    return [tuple(r) for r in labelled.withColumn("order", order).where(F.pmod("order", F.lit(1 << 20)) <= share * (1 << 20))
+            .select("order", F.array_join(F.slice(words, start, half), " ").alias("text"), "lang")
+            .orderBy("order", "text", "lang").limit(limit).select("text", "lang").collect()]
 
 
 def label_languages(text: Column, field: LanguageField) -> Column:
