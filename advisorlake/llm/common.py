@@ -45,9 +45,12 @@ def with_text_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"_text_key": F.xxhash64("doc_id", "text"), "_text_key2": F.hash("text", "doc_id")})
 
 
-def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark a materialized join side of a few narrow columns for broadcast if its row count allows it.
+def small_side(df: DataFrame, lists: str | None = None, most: int = 1_000_000) -> DataFrame:
+    """Mark a materialized join side of narrow columns for broadcast if its size allows it.
 
-    Beyond that size it joins by shuffle, so nothing that grows is broadcast.
+    The size is its row count, or the number of elements in the array column
+    ``lists``; at the limit it is a few tens of megabytes. Beyond that it joins
+    by shuffle, so nothing that grows is broadcast.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.coalesce(F.sum(F.size(lists)) if lists else F.count("*"), F.lit(0))).first()[0]
+    return F.broadcast(df) if size <= most else df

@@ -113,7 +113,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         F.greatest(p - F.col("length") + F.col("needed"), F.lit(0)), p))))
     windows = materialize(hits.select("_text_key", "_text_key2", "length", starts.alias("starts")).where(F.size("starts") > 0), "windows")
 
-    found = keyed.join(small_side(windows), ["_text_key", "_text_key2"]).dropDuplicates(["_text_key", "_text_key2", "length"])
+    found = keyed.join(small_side(windows, "starts"), ["_text_key", "_text_key2"]).dropDuplicates(["_text_key", "_text_key2", "length"])
     printed = materialize(
         found.select("doc_id", "_text_key", "_text_key2", "length", "starts", shingles(F.col("text")).alias("grams"))
         .select("doc_id", "_text_key", "_text_key2", "length", "grams", F.explode("starts").alias("word_start"))
@@ -134,7 +134,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
              .where(F.col("bits") <= radius)
              .select("_text_key", "_text_key2", "length", "word_start", "item_id", "bits").distinct())
     return (pairs.join(printed, ["_text_key", "_text_key2", "length", "word_start"])
-            .join(small_side(items.select("item_id", "length", "item_grams")), ["item_id", "length"])
+            .join(small_side(items.select("item_id", "length", "item_grams"), "item_grams"), ["item_id", "length"])
             .withColumn("similarity", weighted_similarity(F.col("grams"), F.col("item_grams")))
             .where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "_text_key", "_text_key2", "item_id", "length")

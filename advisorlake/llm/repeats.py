@@ -144,7 +144,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     to_open = materialize(
         kinds.join(several, "anchor").select(*RUN, "first.*").groupBy(*KEY)
         .agg(F.collect_list(F.struct(*RUN, "doc_id", "start", "count")).alias("runs")), "runs-to-open")
-    opened = (keyed.drop("doc_id").join(small_side(to_open), KEY)
+    opened = (keyed.drop("doc_id").join(small_side(to_open, "runs"), KEY)
               .select("runs", _open_windows(F.col("text"), F.col("runs.start"), F.col("runs.count")).alias("nodes"))
               .select(F.explode(F.arrays_zip("runs", "nodes")).alias("run"))
               .select("run.runs.anchor", "run.runs.digest", "run.runs.doc_id", F.posexplode("run.nodes").alias("offset", "node")))

@@ -161,7 +161,7 @@ def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, pat
     clean = F.aggregate("_spans", F.col("text"), lambda text, span: F.concat(
         F.substring(text, F.lit(1), span["start"]), F.lit(REPLACEMENT),
         F.substring(text, span["start"] + span["length"] + 1, F.length(text))))
-    return (with_text_key(docs).join(small_side(spans), ["_text_key", "_text_key2"], "left")
+    return (with_text_key(docs).join(small_side(spans, "_spans"), ["_text_key", "_text_key2"], "left")
             .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns))
 
 
