@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 
 # Characters handled at a time; one longer text is handled alone.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 CODE_POINTS = 0x110000
 
 

@@ -45,6 +45,16 @@ def with_text_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"_text_key": F.xxhash64("doc_id", "text"), "_text_key2": F.hash("text", "doc_id")})
 
 
+def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand documents to Python workers in smaller batches, unless the session has its own setting.
+
+    Spark's default of 10,000 rows suits short rows; whole documents need less.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, rows)
+
+
 def small_side(df: DataFrame, lists: str | None = None, most: int = 1_000_000) -> DataFrame:
     """Mark a materialized join side of narrow columns for broadcast if its size allows it.
 

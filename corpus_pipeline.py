@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from advisorlake.llm import decontamination, language, mixing, secret_scan, simhash
-from advisorlake.llm.common import materialize, read_stored
+from advisorlake.llm.common import bound_text_batches, materialize, read_stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in none of the languages of the labelled ones."""
+    bound_text_batches(spark)
     return language.in_known_language(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
+    bound_text_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
@@ -31,6 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
+    bound_text_batches(spark)
     return secret_scan.redact_secrets(docs, secret_scan.train(secret_scan.invented_findings(spark)))
 
 
