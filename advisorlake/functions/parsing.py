@@ -19,6 +19,8 @@ from advisorlake.schemas import MONEY, PRICE
 # Day 0 of spreadsheet serial dates; the fraction of a serial is time of day.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 SECONDS_PER_DAY = 86400
+# Serials of 0001-01-01 and of the last second of 9999-12-31, in seconds.
+SERIAL_SECONDS = (-693_593 * SECONDS_PER_DAY, 2_958_466 * SECONDS_PER_DAY - 1)
 
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -69,7 +71,7 @@ def brl_text(text: Column, drop: str = "") -> Column:
     ``R$`` and white space go first, then thousands dots; the decimal comma
     becomes a point and the sign stays (``-R$ 1.234,56`` is ``-1234.56``).
     """
-    cleaned = F.regexp_replace(text, r"R\$|\s" + (f"|{drop}" if drop else ""), "")
+    cleaned = F.regexp_replace(text, r"R\$|[\s\p{Z}]" + (f"|{drop}" if drop else ""), "")
     return F.translate(F.regexp_replace(cleaned, r"\.", ""), ",", ".")
 
 
@@ -88,8 +90,12 @@ def parse_percent(cell: Column) -> Column:
 
 
 def serial_to_timestamp(serial: Column) -> Column:
-    """Spreadsheet serial day count to a timestamp, rounded to the second."""
+    """Spreadsheet serial day count to a timestamp, rounded to the second.
+
+    NULL for a number whose date would lie outside the years 1 to 9999.
+    """
     seconds = F.round(serial.try_cast("decimal(20,10)") * F.lit(SECONDS_PER_DAY)).cast("bigint")
+    seconds = F.when(seconds.between(*SERIAL_SECONDS), seconds)
     return F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
 
 

@@ -1,28 +1,13 @@
--- activation_300k: first month whose accumulated net inflow reaches 300,000.
-WITH r AS (
-    SELECT id, codigo_cliente, data_posicao, captacao_liquida_em_m,
-           CAST(date_trunc('month', data_posicao) AS DATE) AS data_referencia,
-           captacao_liquida_em_m >= 300000 AS spike
+-- activation_300k: first month in which a client's net inflow reaches 300,000,
+-- by one large inflow or by the sum of all so far. What follows the first such
+-- month cannot move it, so resets after a large inflow need no treatment here.
+SELECT codigo_cliente, CAST(date_trunc('month', MIN(data_posicao)) AS DATE) AS data_ativacao_300k
+FROM (
+    SELECT codigo_cliente, data_posicao, captacao_liquida_em_m AS inflow,
+           SUM(captacao_liquida_em_m) OVER (PARTITION BY codigo_cliente ORDER BY data_posicao, id
+                                            ROWS UNBOUNDED PRECEDING) AS so_far
     FROM positions
-    WHERE codigo_cliente IS NOT NULL AND captacao_liquida_em_m IS NOT NULL
-      AND data_posicao IS NOT NULL
-),
-w AS (
-    SELECT *, MAX(CASE WHEN spike THEN data_referencia END) OVER c AS last_spike_month
-    FROM r
-    WINDOW c AS (PARTITION BY codigo_cliente ORDER BY data_referencia, data_posicao, id
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-),
-acc AS (
-    SELECT codigo_cliente, data_referencia,
-        CASE WHEN spike THEN captacao_liquida_em_m ELSE SUM(
-            CASE WHEN last_spike_month IS NULL OR data_referencia > last_spike_month
-                 THEN captacao_liquida_em_m ELSE 0 END) OVER (
-            PARTITION BY codigo_cliente ORDER BY data_referencia, data_posicao, id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS accumulated
-    FROM w
+    WHERE codigo_cliente IS NOT NULL AND data_posicao IS NOT NULL AND captacao_liquida_em_m IS NOT NULL
 )
-SELECT codigo_cliente, MIN(data_referencia) AS data_ativacao_300k
-FROM acc
-WHERE accumulated >= 300000
+WHERE GREATEST(inflow, so_far) >= 300000
 GROUP BY codigo_cliente

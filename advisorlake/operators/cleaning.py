@@ -86,11 +86,12 @@ def report_headers(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
 def data_rows(landed: DataFrame, report_rows: DataFrame, report: str) -> DataFrame:
     """Sheet rows after the header of one report's files, with the file's header map.
 
-    The file lists hold one row per landed file, so Spark broadcasts them.
+    The file lists and header maps hold one row per landed file, so they are
+    broadcast and no sheet row is shuffled by its file.
     """
     files = report_files(landed, report).select("file_path", "report", "modified_at", "data_date")
     rows = report_rows.where(F.col("row_num") > 1).join(F.broadcast(files), "file_path")
-    return rows.join(report_headers(landed, report_rows), "file_path", "left")
+    return rows.join(F.broadcast(report_headers(landed, report_rows)), "file_path", "left")
 
 
 def _typed(report: str) -> list[Column]:
@@ -125,7 +126,7 @@ def order_rows_with_reason(landed: DataFrame, report_rows: DataFrame, report: st
     rows = rows.select("*", footer.alias("_footer"),
                        F.when(~footer, parse_date(F.col("_data_cell"))).alias("_order_date"))
     latest = rows.groupBy("file_path").agg(F.max("_order_date").alias("reference_date"))
-    rows = rows.join(latest, "file_path")
+    rows = rows.join(F.broadcast(latest), "file_path")
     reason = (F.when(F.col("_footer"), F.lit("footer"))
               .when(F.col("_order_date").isNull(), F.lit("invalid_date"))
               .when(month_start(F.col("_order_date")) != month_start(F.col("reference_date")),

@@ -8,6 +8,8 @@ reporting the failure in the summary.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +71,19 @@ def _day_counts(spark: SparkSession, name: str, path: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), F.col("day").cast("date").alias("day"), "rows"))
 
 
-def backup_all(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+def backup_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], out: str) -> DataFrame:
     """Full copy of every table and daily split of the facts, continuing past failures.
 
     Returns one summary row per table plus a grand total (``table_name`` NULL).
-    A nonzero ``errors`` marks the run as failed.
+    ``tables`` opens each table by name; one that cannot be opened counts as an
+    error. A nonzero ``errors`` marks the run as failed.
     """
     rows = []
-    for name, df in tables.items():
+    for name, open_table in tables.items():
         row_count, full_copy, daily_files, errors = 0, 0, 0, 0
+        df = None
         try:
+            df = open_table()
             row_count = df.count()
             if row_count > 0:
                 exports.write_full_copy(df, f"{out}/full/{name}")
@@ -86,7 +91,7 @@ def backup_all(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> D
         except Exception:
             log.exception("full backup of %s failed", name)
             errors += 1
-        if name in FACT_DATE_COLUMNS:
+        if df is not None and name in FACT_DATE_COLUMNS:
             try:
                 path = f"{out}/daily/{name}"
                 exports.write_daily_split(name, df, path)
@@ -119,7 +124,8 @@ def run_backup_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_backup_all(spark: SparkSession, folder: str) -> DataFrame:
     """Full and daily backups with a per-table summary and a grand total."""
-    return backup_all(spark, _tables(spark, folder, DATABASE_TABLES),
+    stored = TableFolder(spark, folder)
+    return backup_all(spark, {name: partial(stored.table, name) for name in DATABASE_TABLES},
                       new_run_dir(spark, "backups"))
 
 

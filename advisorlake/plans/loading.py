@@ -18,6 +18,7 @@ metadata (one row per landed file); report rows stay in Spark.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
@@ -86,7 +87,12 @@ def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report:
     if month is None:
         return LoadOutcome(file_path, report, "failed")
 
-    first_id = wh.max_id(table)
+    modified_at = file_landed.select("modified_at").first()[0]
+    load_key = hashlib.md5(f"{file_path}|{modified_at.isoformat()}".encode()).hexdigest()
+    # A load that stopped halfway is repeated with its own ids and first count.
+    stopped = wh.unfinished_loads().where(F.col("load_key") == load_key).first()
+    first_id = stopped["first_id"] if stopped else wh.max_id(table)
+    rows_removed = stopped["rows_removed"] if stopped else wh.month_rows(table, month)
     columns = [c for c in spec.schema.fieldNames() if c != "id"]
     # Row numbers are unique within a file, so max id + row number is a fresh,
     # distinct id for every written row without numbering them in one task.
@@ -95,21 +101,23 @@ def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report:
     staged = wh.stage(table, batch)
     outcome = LoadOutcome(file_path, report, "loaded", month,
                           rows_read=counts["read"], rows_rejected=counts["rejected"],
-                          rows_removed=wh.month_rows(table, month),
+                          rows_removed=rows_removed,
                           rows_inserted=counts["read"] - counts["rejected"],
                           values_nulled=counts["nulled"])
 
-    wh.replace_month(table, month, staged)
-    # Ids up to first_id + last_row - 1 are now taken, whether written or not.
+    # Ids up to first_id + last_row - 1 are taken from here on, whether written or not.
     wh.mark_ids(table, first_id + counts["last_row"] - 1)
+    if not stopped:
+        wh.start_load(load_key, file_path, modified_at, first_id, rows_removed)
+    wh.replace_month(table, month, staged)
     register_lookups(wh, table, staged)
-    wh.append_quarantine(typed.where(F.col("reason").isNotNull())
+    wh.write_quarantine(load_key, typed.where(F.col("reason").isNotNull())
                          .select("file_path", "row_num", "reason"))
     audit = {k: v for k, v in asdict(outcome).items()
              if k in ("file_path", "rows_read", "rows_rejected", "rows_removed", "rows_inserted",
                       "values_nulled")}
     audit["target_table"] = spec.target_table
-    wh.append_audit(wh.spark.createDataFrame([audit], schema=AUDIT_SCHEMA))
+    wh.write_audit(load_key, wh.spark.createDataFrame([audit], schema=AUDIT_SCHEMA))
     if record:
         record_files(wh, file_landed, processed_at)
     return outcome
@@ -150,7 +158,8 @@ def ingest_new_reports(wh: Warehouse, landed: DataFrame, report_rows: DataFrame,
     Actions: ``not_newest``, ``unchanged`` (ledger time within one second),
     ``loaded_date`` (an unseen snapshot whose data date is already stored;
     ``force`` loads it anyway), ``failed`` or ``loaded``. Running again right
-    after a run loads nothing.
+    after a run loads nothing. A file whose load stopped halfway is loaded again
+    before any other rule applies.
     """
     discovered = files.discover_reports(landed)
     log = wh.ledger_log()
@@ -170,9 +179,13 @@ def ingest_new_reports(wh: Warehouse, landed: DataFrame, report_rows: DataFrame,
                  .join(changed, "file_path", "left")
                  .join(skipped, "file_path", "left")
                  .orderBy("modified_at", "file_path").collect())
+    interrupted = {r[0] for r in wh.unfinished_loads().select("file_path").collect()}
     results = []
     for d in decisions:
-        if not d["is_newest"]:
+        if d["file_path"] in interrupted:
+            outcome = load_file(wh, landed, report_rows, d["report"], d["file_path"], processed_at)
+            results.append((d["file_path"], d["report"], outcome.status, outcome.rows_inserted))
+        elif not d["is_newest"]:
             results.append((d["file_path"], d["report"], "not_newest", 0))
         elif not d["should_load"]:
             results.append((d["file_path"], d["report"], "unchanged", 0))

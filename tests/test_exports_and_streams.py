@@ -45,7 +45,7 @@ def test_backup_all_summary_counts_and_totals(spark):
     prof = table(spark, "professions", [])
     out = tempfile.mkdtemp(prefix="backup-", dir="/tmp") + "/run"
     rows = {r["table_name"]: tuple(r)[1:] for r in
-            backups.backup_all(spark, {"positions": pos, "professions": prof}, out).collect()}
+            backups.backup_all(spark, {"positions": lambda: pos, "professions": lambda: prof}, out).collect()}
     assert rows == {"positions": (2, 1, 1, 0), "professions": (0, 0, 0, 0), None: (2, 1, 1, 0)}
 
 

@@ -101,3 +101,11 @@ def test_log_scale(spark):
     got = one_column(spark, [Decimal("99"), Decimal("0"), Decimal("-5"), None], display.log_scale,
                      T.DecimalType(30, 4))
     assert got == [2.0, 0.0, 0.0, 0.0]
+
+
+def test_unusable_date_numbers_and_no_break_spaces(spark):
+    values = [("number", "1234567890"), ("number", "-9999999"), ("date", "2958465.9"), ("number", "99999999999999"), ("text", "R$ 1.234,56")]
+    df = spark.createDataFrame([((k, t),) for k, t in values], "cell struct<kind:string,text:string>")
+    got = df.select(parsing.parse_date(df.cell).alias("day"), parsing.parse_brl(df.cell).alias("money")).collect()
+    assert [str(r.day) for r in got] == ["None", "None", "9999-12-31", "None", "None"]
+    assert str(got[4].money) == "1234.5600"
