@@ -20,6 +20,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -108,35 +109,48 @@ def decode_first_sheet(path: str, content: bytes) -> Iterator[tuple[str, int, li
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings = _shared_strings(book)
         date_styles = _date_styles(book)
+        # Rows and cells may leave out their position; they then follow the one before.
+        number = 0
         with book.open(_first_sheet_path(book)) as sheet:
             for _, row in ElementTree.iterparse(sheet):
                 if row.tag != f"{{{NS['m']}}}row":
                     continue
-                values = {}
+                number = int(row.get("r", number + 1))
+                values, column = {}, -1
                 for c in row.findall("m:c", NS):
+                    column = _column_index(c.get("r")) if c.get("r") else column + 1
                     cell = _cell(c, strings, date_styles)
                     if cell is not None and cell["text"] != "":
-                        values[_column_index(c.get("r"))] = cell
+                        values[column] = cell
                 if values:
                     cells = [values.get(i) for i in range(max(values) + 1)]
-                    yield path, int(row.get("r")), cells
+                    yield path, number, cells
                 row.clear()
 
 
+def _is_readable(path: str, content: bytes) -> bool:
+    """Whether the first sheet can be decoded to its end."""
+    try:
+        for _ in decode_first_sheet(path, content):
+            pass
+    except Exception:  # damaged files fail in any step, from unzipping to a cell's style
+        return False
+    return True
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of all readable workbooks.
+
+    A damaged workbook gives no rows at all, so that its load fails alone and
+    never replaces a month with a part of it. Reading a sheet twice keeps only
+    ``BATCH_ROWS`` rows in memory.
+    """
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            out = []
-            try:
-                for record in decode_first_sheet(path, bytes(content)):
-                    out.append(record)
-                    if len(out) >= BATCH_ROWS:
-                        yield pd.DataFrame(out, columns=["file_path", "row_num", "cells"])
-                        out = []
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError):
-                # An unreadable workbook gives no rows; its load then fails alone.
-                out = []
-            if out:
+        for path, content in zip(batch["path"], map(bytes, batch["content"])):
+            if not _is_readable(path, content):
+                continue
+            rows = decode_first_sheet(path, content)
+            while out := list(islice(rows, BATCH_ROWS)):
                 yield pd.DataFrame(out, columns=["file_path", "row_num", "cells"])
 
 

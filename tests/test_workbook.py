@@ -33,13 +33,13 @@ SHEET = """<?xml version="1.0" encoding="UTF-8"?>
 </sheetData></worksheet>"""
 
 
-def write_workbook(path: str) -> None:
+def write_workbook(path: str, sheet: str = SHEET) -> None:
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("xl/workbook.xml", WORKBOOK)
         z.writestr("xl/_rels/workbook.xml.rels", RELS)
         z.writestr("xl/sharedStrings.xml", STRINGS)
         z.writestr("xl/styles.xml", STYLES)
-        z.writestr("xl/worksheets/sheet1.xml", SHEET)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
 
 
 def test_decode_first_sheet_round_trip(spark):
@@ -58,3 +58,20 @@ def test_decode_first_sheet_round_trip(spark):
     listing = {r["file_path"].split("/")[-1]: r["size_bytes"]
                for r in list_landing_folder(spark, folder).collect()}
     assert set(listing) == {"saldo_20240101_01-01-2024-06-00-00.xlsx", "broken_1_2.xlsx"}
+
+
+def test_damaged_sheet_gives_no_rows_and_missing_positions_are_counted(spark):
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    start, end = SHEET[:SHEET.index("<row")], "</sheetData></worksheet>"
+    rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(1, 12_001))
+    # Made-up damage: a sheet that breaks off, and a reference to a text that does not exist.
+    write_workbook(os.path.join(folder, "cut.xlsx"), start + rows)
+    write_workbook(os.path.join(folder, "text.xlsx"), start + rows + '<row r="12001"><c r="A12001" t="s"><v>99</v></c></row>' + end)
+    write_workbook(os.path.join(folder, "whole.xlsx"), start + rows + end)
+    write_workbook(os.path.join(folder, "bare.xlsx"), start + "<row><c><v>1</v></c><c/><c><v>3</v></c></row><row><c><v>4</v></c></row>" + end)
+    found = {}
+    for r in read_report_rows(spark, folder).collect():
+        found.setdefault(r["file_path"].split("/")[-1], []).append((r["row_num"], [c and c["text"] for c in r["cells"]]))
+    assert set(found) == {"whole.xlsx", "bare.xlsx"}
+    assert len(found["whole.xlsx"]) == 12_000
+    assert found["bare.xlsx"] == [(1, ["1", None, "3"]), (2, ["4"])]
