@@ -2,11 +2,13 @@
 
 Each ``run_*`` function takes a session and the folder holding the stored
 tables, the landing listing (``landed_files``) and the decoded report sheets
-(``report_rows``), and returns its result as a lazy DataFrame.
+(``report_rows``), and returns its result as a DataFrame; jobs that write tables do so first.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from advisorlake.plans import loading
 from advisorlake.schemas import REPORTS
 from advisorlake.sources.tables import TableFolder
 
+# Processing time of a recorded batch unless the caller names one; fixed, so that reruns agree.
+PROCESSED_AT = datetime(2025, 2, 1, tzinfo=timezone.utc)
+
 
 def run_discover_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report workbooks of the landing folder by kind."""
@@ -46,13 +51,13 @@ def run_skip_loaded_dates(spark: SparkSession, folder: str) -> DataFrame:
                                    files.ledger_entries(t.file_ledger), t.positions, t.balances)
 
 
-def run_upsert_ledger(spark: SparkSession, folder: str, processed_at=None) -> DataFrame:
-    """Ledger state after recording every discovered file that has sheet rows."""
+def run_upsert_ledger(spark: SparkSession, folder: str, processed_at: datetime = PROCESSED_AT) -> DataFrame:
+    """Append every discovered file that has sheet rows to the ledger and return its state."""
     t = TableFolder(spark, folder)
-    loaded = (files.discover_reports(t.landed_files)
-              .join(files.files_with_rows(t.report_rows), "file_path")
-              .select("file_name", "report", "modified_at"))
-    return files.upsert_ledger(files.ledger_entries(t.file_ledger), loaded, processed_at)
+    wh = loading.seeded_warehouse(spark, folder, "upsert_ledger", ["file_ledger"])
+    loaded = t.landed_files.join(files.files_with_rows(t.report_rows), "file_path", "left_semi")
+    loading.record_files(wh, loaded, processed_at)
+    return files.ledger_state(wh.ledger_log())
 
 
 def run_order_file_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,9 +163,11 @@ def run_backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheet rows the loads of the newest files refuse, with the reason."""
+    """Write the sheet rows that loads of the newest files refuse to a quarantine table and return it."""
     t = TableFolder(spark, folder)
-    return cleaning.quarantine_rejected_rows(t.landed_files, t.report_rows)
+    wh = loading.seeded_warehouse(spark, folder, "quarantine_rejected_rows", [])
+    wh.write_quarantine("newest", cleaning.quarantine_rejected_rows(t.landed_files, t.report_rows))
+    return wh.quarantine()
 
 
 def run_restatement_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,12 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from advisorlake.operators import cleaning, files
+from advisorlake.plans import ingestion
 from advisorlake.schemas import FIXED_INCOME_HEADERS, POSITION_HEADERS
+from tests.conftest import data_dir
 from tests.factories import cells, table
 
 T0 = datetime(2025, 1, 10, 6, 0, 0)
@@ -127,3 +131,15 @@ def test_header_drift_and_missing_columns(spark):
     clean = cleaning.clean_positions_report(lf, sheet).collect()[0]
     assert clean["codigo_cliente"] == 42 and clean["operou_fundo"] is None
     assert clean["data_posicao"] == datetime(2024, 11, 30)
+
+
+def test_recorded_files_carry_the_processing_time_and_keep_the_others(spark):
+    folder = data_dir("odd")
+    state = {r["nome_arquivo"]: r for r in ingestion.run_upsert_ledger(spark, folder).collect()}
+    stored = {r[0] for r in spark.read.parquet(f"{folder}/file_ledger.parquet").select("nome_arquivo").collect()}
+    decoded = {r[0] for r in spark.read.parquet(f"{folder}/report_rows.parquet").select("file_path").distinct().collect()}
+    listed = ingestion.run_discover_reports(spark, folder).select("file_path", "file_name").collect()
+    loaded = {r["file_name"] for r in listed if r["file_path"] in decoded}
+    assert loaded and set(state) == stored | loaded
+    stamp = spark.range(1).select(F.lit(ingestion.PROCESSED_AT)).first()[0]
+    assert {n for n, r in state.items() if r["ultimo_processamento"] == stamp} == loaded
