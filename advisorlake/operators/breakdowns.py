@@ -65,6 +65,13 @@ def masked_preview(advisor_figures: DataFrame, rows: int = 5) -> DataFrame:
         "data_referencia", "codigo_assessor").limit(rows)
 
 
+def measures_of(name: str) -> list[str]:
+    """The measures of the advisor figures that a breakdown reads."""
+    rank_by, categories = BREAKDOWNS[name]
+    ranked = rank_by if isinstance(rank_by, tuple) else (rank_by,)
+    return list(dict.fromkeys([*ranked, *[measure for _, measure in categories]]))
+
+
 def breakdown(advisor_figures: DataFrame, name: str, k: int = TOP_K) -> DataFrame:
     """Chart rows of one breakdown: the top-k advisor-months by its measure.
 
@@ -106,7 +113,8 @@ def breakdown(advisor_figures: DataFrame, name: str, k: int = TOP_K) -> DataFram
 def breakdown_advisor_order(advisor_figures: DataFrame, k: int = TOP_K) -> DataFrame:
     """Advisors of each breakdown ranked by their stacked log total, ascending.
 
-    Each breakdown holds at most k advisors, so the ranking window is bounded.
+    Totals that agree to nine decimals count as equal, whatever the order in
+    which they were summed; ties go to the smaller code as text. Each breakdown holds at most k advisors, so the ranking window is bounded.
     """
     parts = [breakdown(advisor_figures, name, k)
              .select(F.lit(name).alias("breakdown"), "codigo_assessor", "Valor_Log")
@@ -116,6 +124,6 @@ def breakdown_advisor_order(advisor_figures: DataFrame, k: int = TOP_K) -> DataF
         union = union.unionByName(part)
     totals = union.groupBy("breakdown", "codigo_assessor").agg(
         F.sum("Valor_Log").alias("total_log"))
-    order = Window.partitionBy("breakdown").orderBy("total_log", "codigo_assessor")
+    order = Window.partitionBy("breakdown").orderBy(F.round("total_log", 9), "codigo_assessor")
     return totals.select("breakdown", "codigo_assessor", "total_log",
                          F.row_number().over(order).cast("int").alias("position"))

@@ -12,7 +12,7 @@ file and joined back, which keeps a very large file spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advisorlake.functions.parsing import (advisor_code, is_blank, month_start, parse_brl,
@@ -263,47 +263,40 @@ def header_drift(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
 def report_parse_errors(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
     """Per file and typed header present in it: non-blank cells and cells that fail to parse.
 
-    Only rows kept by the report's cleaning count. Cells are unpivoted into one
-    row per (row, header) and counted in one aggregation per report.
+    Only rows kept by the report's cleaning count. All reports share one read of
+    the data rows: cells meet their header by file and position and are counted
+    per order month, and of an order file the counts of its latest month remain.
     """
-    parts = []
-    for report, spec in REPORTS.items():
-        typed_headers = [(label, kind) for label, _, kind in spec.headers if kind != "text"]
-        if report in ("ordens_rf", "ordens_rv"):
-            rows = order_rows_with_reason(landed, report_rows, report).where(F.col("reason").isNull())
-        else:
-            rows = data_rows(landed, report_rows, report)
-        # Flags are plain columns first; the unpivot then only moves booleans, which
-        # keeps each generated method small.
-        flags = []
-        for i, (label, kind) in enumerate(typed_headers):
-            cell = cell_of(label)
-            flags += [(~is_blank(cell)).alias(f"_filled{i}"),
-                      (~is_blank(cell) & parse_cell(kind, cell).isNull()).alias(f"_failed{i}")]
-        rows = rows.select("file_path", "headers", *flags)
-        checks = F.array(*[
-            F.struct(F.lit(label).alias("header"),
-                     F.map_contains_key(F.col("headers"), F.lit(label)).alias("present"),
-                     F.col(f"_filled{i}").alias("filled"),
-                     F.col(f"_failed{i}").alias("failed"))
-            for i, (label, _) in enumerate(typed_headers)])
-        cells = (rows.select("file_path", F.explode(checks).alias("c"))
-                 .where(F.col("c.present"))
-                 .groupBy("file_path", F.col("c.header").alias("header"))
-                 .agg(F.count_if(F.col("c.filled")).alias("cells"),
-                      F.count_if(F.col("c.failed")).alias("failed")))
-        # Headers present in files whose kept rows are none still count zero cells.
-        typed_labels = landed.sparkSession.createDataFrame(
-            [(label,) for label, _ in typed_headers], "header string")
-        files = F.broadcast(report_files(landed, report).select("file_path"))
-        present = (report_headers(landed, report_rows).join(files, "file_path")
-                   .select("file_path", F.explode(F.map_keys("headers")).alias("header"))
-                   .join(F.broadcast(typed_labels), "header"))
-        parts.append(present.join(cells, ["file_path", "header"], "left").select(
-            "file_path", "header",
-            F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells"),
-            F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    files = discover_reports(landed).select("file_path", "report")
+    headers = report_headers(landed, report_rows)
+    kinds = _spec_frame(landed.sparkSession).where(F.col("kind") != "text")
+    present = (headers.join(F.broadcast(files), "file_path")
+               .select("file_path", "report", F.explode("headers").alias("header", "pos"))
+               .join(F.broadcast(kinds), ["report", "header"])
+               .select("file_path", "header", "kind", "pos"))
+
+    data_cell = cell_of(DATA_HEADER)
+    footer = is_blank(data_cell) | data_cell.getField("text").rlike(ORDER_FOOTER_PATTERN)
+    is_order = F.col("report").isin([name for name, spec in REPORTS.items() if spec.is_order])
+    rows = (report_rows.where(F.col("row_num") > 1)
+            .join(F.broadcast(files), "file_path").join(F.broadcast(headers), "file_path")
+            .select("file_path", "cells", is_order.alias("is_order"),
+                    F.when(is_order & ~footer, month_start(parse_date(data_cell))).alias("order_month"))
+            .where(~F.col("is_order") | F.col("order_month").isNotNull()))
+
+    cell = F.col("cell")
+    parsed = F.lit(False)
+    for kind in sorted({kind for spec in REPORTS.values() for _, _, kind in spec.headers} - {"text"}):
+        parsed = F.when(F.col("kind") == kind, parse_cell(kind, cell).isNotNull()).otherwise(parsed)
+    counts = (rows.select("file_path", "order_month", F.posexplode("cells").alias("pos", "cell"))
+              .where(~is_blank(cell))
+              .join(F.broadcast(present), ["file_path", "pos"])
+              .groupBy("file_path", "header", "order_month")
+              .agg(F.count(F.lit(1)).alias("cells"), F.count_if(~parsed).alias("failed")))
+    # Every kept order row has a filled date cell, so the counts hold each month of the file.
+    latest = F.max("order_month").over(Window.partitionBy("file_path"))
+    counts = counts.withColumn("latest", latest).where(F.col("order_month").eqNullSafe(F.col("latest")))
+    return present.join(counts, ["file_path", "header"], "left").select(
+        "file_path", "header",
+        F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells"),
+        F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advisorlake.functions.parsing import month_start, zero_if_null
-from advisorlake.schemas import (COUNT_MEASURES, KPI_MEASURES, MONEY_MEASURES, YES)
+from advisorlake.schemas import COUNT_MEASURES, MONEY_MEASURES, YES
 
 ADVISOR_KEYS = ("data_referencia", "codigo_assessor")
 OFFICE_KEYS = ("data_referencia",)
@@ -45,14 +45,19 @@ def position_aggregates(positions: DataFrame, keys=ADVISOR_KEYS) -> DataFrame:
     return rows.groupBy(*keys).agg(*aggs)
 
 
+def net_order_volume(orders: DataFrame, name: str, keys=ADVISOR_KEYS) -> DataFrame:
+    """Net traded volume per group of orders; opposite signs cancel."""
+    rows = orders.select(month_start(F.col("data_ordem")).alias("data_referencia"),
+                         "codigo_assessor", "volume")
+    return rows.groupBy(*keys).agg(F.sum(zero_if_null(F.col("volume"))).alias(name))
+
+
 def order_volume(orders: DataFrame, name: str, keys=ADVISOR_KEYS) -> DataFrame:
     """Absolute value of the net traded volume per group of orders.
 
     Opposite signs cancel inside a group before the absolute value is taken.
     """
-    rows = orders.select(month_start(F.col("data_ordem")).alias("data_referencia"),
-                         "codigo_assessor", "volume")
-    return rows.groupBy(*keys).agg(F.abs(F.sum(zero_if_null(F.col("volume")))).alias(name))
+    return net_order_volume(orders, name, keys).withColumn(name, F.abs(name))
 
 
 def balance_stats(balances: DataFrame, keys=ADVISOR_KEYS) -> DataFrame:
@@ -107,31 +112,42 @@ def office_monthly(positions: DataFrame, fixed_income_orders: DataFrame,
     return _monthly_figures(positions, fixed_income_orders, equity_orders, balances, OFFICE_KEYS)
 
 
-def kpi_reconciliation(office: DataFrame, advisor: DataFrame) -> DataFrame:
+def kpi_reconciliation(positions: DataFrame, fixed_income_orders: DataFrame,
+                       equity_orders: DataFrame, balances: DataFrame) -> DataFrame:
     """Office figure beside the sum of advisor figures, per month and measure.
 
     Differences expose netting of opposite volumes and orders or balances of
     advisors without a positions row. The NULL month is compared like any other.
+    Each fact is read once: its signed sums per month and advisor give both sides.
     """
-    measures = [m for m in KPI_MEASURES if m != "saldo_cliente_medio"]
-    wide = "decimal(38,4)"
-    office_long = office.select(
-        "data_referencia", *[F.col(m).cast(wide).alias(m) for m in measures]
-    ).unpivot(["data_referencia"], measures, "measure", "office_value")
-    summed = advisor.groupBy("data_referencia").agg(
-        *[F.sum(m).cast(wide).alias(m) for m in measures])
-    advisor_long = summed.unpivot(["data_referencia"], measures, "measure", "advisor_sum")
-    o, a = office_long.alias("o"), advisor_long.alias("a")
-    joined = o.join(a, F.col("o.data_referencia").eqNullSafe(F.col("a.data_referencia"))
-                    & (F.col("o.measure") == F.col("a.measure")), "left")
-    return joined.select(
-        F.col("o.data_referencia").alias("data_referencia"),
-        F.col("o.measure").alias("measure"),
-        F.col("office_value"),
-        F.coalesce(F.col("advisor_sum"), F.lit(0).cast(wide)).alias("advisor_sum"),
-        (F.col("office_value") - F.coalesce(F.col("advisor_sum"), F.lit(0).cast(wide)))
-        .cast(wide).alias("difference"),
-    )
+    additive = [*[m for m, _ in MONEY_MEASURES], *COUNT_MEASURES]
+    volumes = ["volume_operado_rf", "volume_operado_rv"]
+    dated = F.col("data_referencia").isNotNull()
+    sums = position_aggregates(positions).withColumn("has_positions", F.lit(True))
+    for part in (net_order_volume(fixed_income_orders, volumes[0]),
+                 net_order_volume(equity_orders, volumes[1]),
+                 balance_stats(balances).select(*ADVISOR_KEYS, "saldo_cliente_total")):
+        sums = sums.unionByName(part.where(dated), allowMissingColumns=True)
+    sums = sums.groupBy(*ADVISOR_KEYS).agg(
+        F.max("has_positions").alias("has_positions"),
+        *[F.sum(m).alias(m) for m in [*additive, *volumes, "saldo_cliente_total"]])
+
+    # Advisor figures show orders and balances only beside positions of a named advisor.
+    shown = F.col("has_positions") & F.col("codigo_assessor").isNotNull()
+    pairs = {m: (F.sum(m), F.sum(m)) for m in additive}
+    pairs |= {m: (F.abs(F.sum(m)), F.sum(F.when(shown, F.abs(m)))) for m in volumes}
+    pairs["saldo_cliente_total"] = (F.sum("saldo_cliente_total"), F.sum(F.when(shown, F.col("saldo_cliente_total"))))
+
+    def wide(value: Column) -> Column:
+        return F.coalesce(value, F.lit(0)).cast("decimal(38,4)")
+
+    months = sums.groupBy("data_referencia").agg(
+        F.max("has_positions").alias("has_positions"),
+        F.array(*[F.struct(F.lit(m).alias("measure"), wide(office).alias("office_value"),
+                           wide(advisors).alias("advisor_sum"))
+                  for m, (office, advisors) in pairs.items()]).alias("measures"))
+    return (months.where("has_positions").select("data_referencia", F.inline("measures"))
+            .withColumn("difference", (F.col("office_value") - F.col("advisor_sum")).cast("decimal(38,4)")))
 
 
 def unattributed_order_volume(positions: DataFrame, fixed_income_orders: DataFrame,
@@ -144,16 +160,16 @@ def unattributed_order_volume(positions: DataFrame, fixed_income_orders: DataFra
     position_keys = (positions.select(month_start(F.col("data_posicao")).alias("data_referencia"),
                                       "codigo_assessor").distinct())
 
-    def orders_of(df: DataFrame, source: str) -> DataFrame:
-        return df.select(F.lit(source).alias("source"),
-                         month_start(F.col("data_ordem")).alias("data_referencia"),
-                         "codigo_assessor", "volume")
+    def sums_of(orders: DataFrame, source: str) -> DataFrame:
+        rows = orders.select(month_start(F.col("data_ordem")).alias("data_referencia"),
+                             "codigo_assessor", "volume")
+        return rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(zero_if_null(F.col("volume"))).cast(TOTAL).alias("net_volume")
+        ).select(F.lit(source).alias("source"), *keys, "orders", "net_volume")
 
-    orders = orders_of(fixed_income_orders, "rf").unionByName(orders_of(equity_orders, "rv"))
-    unmatched = orders.join(position_keys, keys, "left_anti")
-    return unmatched.groupBy("source", *keys).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(zero_if_null(F.col("volume"))).cast(TOTAL).alias("net_volume"))
+    sums = sums_of(fixed_income_orders, "rf").unionByName(sums_of(equity_orders, "rv"))
+    return sums.join(position_keys, keys, "left_anti").select("source", *keys, "orders", "net_volume")
 
 
 def distinct_clients_monthly(positions: DataFrame) -> DataFrame:

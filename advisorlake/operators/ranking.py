@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from advisorlake.session import new_run_dir
+from advisorlake.session import store_once
 
 
 def sorted_codes(values: DataFrame, column: str, code: str = "code",
@@ -27,9 +27,7 @@ def sorted_codes(values: DataFrame, column: str, code: str = "code",
               .repartitionByRange(F.col(column))
               .withColumn("_part", F.spark_partition_id()))
     # Positions and offsets must come from one and the same partitioning.
-    path = new_run_dir(values.sparkSession, "sorted-values")
-    ranged.write.parquet(path)
-    ranged = values.sparkSession.read.schema(ranged.schema).parquet(path)
+    ranged = store_once(ranged, "sorted-values")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -97,9 +97,9 @@ def run_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- loads
-# Loads write to a warehouse. The registered runs build a new warehouse below
-# the session's storage root from the tables of ``folder`` and return the
-# loaded table (or log) read back from it.
+# Loads write to a warehouse. Each run opens a new one below the session's storage
+# root, over the tables of ``folder``, and returns the loaded table (or log) as the
+# warehouse then has it.
 
 def _newest_path(t: TableFolder, report: str) -> str | None:
     row = (files.latest_file(files.discover_reports(t.landed_files))

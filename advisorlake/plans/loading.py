@@ -4,8 +4,9 @@ A load takes one report file, decides its target month from file-level facts
 (the date in a snapshot's name, the latest valid order date of an order file)
 and only then writes, in this order:
 
-1. the cleaned batch is staged (written and read back);
-2. the target month's partition is overwritten with the staged batch;
+1. the cleaned batch is staged (written and read back), and the differences
+   between the file's headers and the expected ones are stored;
+2. the target month is replaced by the staged batch;
 3. unseen professions or asset types are appended to the lookup lists;
 4. refused rows go to the quarantine log and the counts to the load audit;
 5. the file is recorded in the ledger, last.
@@ -107,6 +108,7 @@ def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report:
 
     # Ids up to first_id + last_row - 1 are taken from here on, whether written or not.
     wh.mark_ids(table, first_id + counts["last_row"] - 1)
+    wh.write_header_check(load_key, cleaning.header_drift(file_landed, file_rows))
     if not stopped:
         wh.start_load(load_key, file_path, modified_at, first_id, rows_removed)
     wh.replace_month(table, month, staged)
@@ -165,13 +167,12 @@ def ingest_new_reports(wh: Warehouse, landed: DataFrame, report_rows: DataFrame,
     log = wh.ledger_log()
     newest = files.latest_file(discovered).select("file_path", F.lit(True).alias("is_newest"))
     changed = files.changed_files(discovered, log).select("file_path", "should_load")
-    # Only the months of the snapshot files' data dates can hold those dates, so
-    # the stored tables are read with partition pruning.
+    # Only the months of the snapshot files' data dates can hold those dates.
     months = [r[0] for r in files.route_reports(landed)
               .where(F.col("report").isin(*files.SNAPSHOT_REPORTS) & F.col("data_date").isNotNull())
               .select(month_start(F.col("data_date"))).distinct().collect()]
-    positions = wh.fact_with_month("positions").where(F.col("month").isin(months))
-    balances = wh.fact_with_month("balances").where(F.col("month").isin(months))
+    positions = wh.fact_with_month("positions", months)
+    balances = wh.fact_with_month("balances", months)
     skipped = files.skip_loaded_dates(discovered, log, positions, balances).select(
         "file_path", "already_loaded")
     # One row per landed file: file-level metadata that the driver may hold.
@@ -256,5 +257,5 @@ def restatement_changes(positions: DataFrame, landed: DataFrame, report_rows: Da
 
 def seeded_warehouse(spark: SparkSession, folder: str, job: str,
                      tables: list[str] | None = None) -> Warehouse:
-    """A new warehouse for one run of ``job``, holding the tables of ``folder``."""
+    """A new warehouse for one run of ``job``, over the tables of ``folder``."""
     return Warehouse.from_table_folder(spark, new_run_dir(spark, job), folder, tables)

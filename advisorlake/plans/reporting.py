@@ -1,7 +1,8 @@
 """Reporting jobs over a table folder: KPIs, client views and chart breakdowns.
 
 Each ``run_*`` function takes a session and the folder holding the stored
-tables (``<table>.parquet``) and returns the job's result as a lazy DataFrame.
+tables (``<table>.parquet``) and returns the job's result as a DataFrame. Chart
+jobs store the advisor figures first; everything else is lazy.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from advisorlake.operators import breakdowns, clients, kpis
+from advisorlake.schemas import BREAKDOWNS, KPI_MEASURES
+from advisorlake.session import store_once
 from advisorlake.sources.tables import TableFolder
 
 
@@ -16,6 +19,15 @@ def _figures(t: TableFolder) -> DataFrame:
     return kpis.advisor_monthly(t.positions, t.fixed_income_orders, t.equity_orders, t.balances)
 
 
+def _figures_once(spark: SparkSession, folder: str, measures: list[str]) -> DataFrame:
+    """Stored advisor figures, so that codes and chart rows share one read of the facts."""
+    return store_once(_figures(TableFolder(spark, folder)).select(*kpis.ADVISOR_KEYS, *measures), "advisor-figures")
+
+
+def _breakdown(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return breakdowns.breakdown(_figures_once(spark, folder, breakdowns.measures_of(name)), name)
+
+
 def run_advisor_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly figures per advisor."""
     return _figures(TableFolder(spark, folder))
@@ -30,8 +42,7 @@ def run_office_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def run_kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Office figures against the sum of advisor figures, per month and measure."""
     t = TableFolder(spark, folder)
-    office = kpis.office_monthly(t.positions, t.fixed_income_orders, t.equity_orders, t.balances)
-    return kpis.kpi_reconciliation(office, _figures(t))
+    return kpis.kpi_reconciliation(t.positions, t.fixed_income_orders, t.equity_orders, t.balances)
 
 
 def run_unattributed_order_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,47 +94,48 @@ def run_client_profile_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_label_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of advisors and months used by the masked charts."""
-    return breakdowns.label_encoding(_figures(TableFolder(spark, folder)))
+    return breakdowns.label_encoding(_figures_once(spark, folder, []))
 
 
 def run_masked_advisor_table(spark: SparkSession, folder: str) -> DataFrame:
     """Advisor figures with coded keys and masked measures."""
-    return breakdowns.masked_advisor_table(_figures(TableFolder(spark, folder)))
+    return breakdowns.masked_advisor_table(_figures_once(spark, folder, KPI_MEASURES))
 
 
 def run_masked_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Five-row preview of the masked advisor table."""
-    return breakdowns.masked_preview(_figures(TableFolder(spark, folder)))
+    return breakdowns.masked_preview(_figures_once(spark, folder, KPI_MEASURES))
 
 
 def run_revenue_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue lines of the top 50 advisor-months by revenue."""
-    return breakdowns.breakdown(_figures(TableFolder(spark, folder)), "revenue")
+    return _breakdown(spark, folder, "revenue")
 
 
 def run_custody_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Custody classes of the top 50 advisor-months by custody."""
-    return breakdowns.breakdown(_figures(TableFolder(spark, folder)), "custody")
+    return _breakdown(spark, folder, "custody")
 
 
 def run_inflow_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Inflow channels of the top 50 advisor-months by net inflow."""
-    return breakdowns.breakdown(_figures(TableFolder(spark, folder)), "inflow")
+    return _breakdown(spark, folder, "inflow")
 
 
 def run_client_mix_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """PF and PJ client counts of the top 50 advisor-months by clients."""
-    return breakdowns.breakdown(_figures(TableFolder(spark, folder)), "client_mix")
+    return _breakdown(spark, folder, "client_mix")
 
 
 def run_volume_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-income and equity volume of the top 50 advisor-months by volume."""
-    return breakdowns.breakdown(_figures(TableFolder(spark, folder)), "volume")
+    return _breakdown(spark, folder, "volume")
 
 
 def run_breakdown_advisor_order(spark: SparkSession, folder: str) -> DataFrame:
     """Chart order of advisors in each breakdown."""
-    return breakdowns.breakdown_advisor_order(_figures(TableFolder(spark, folder)))
+    measures = sorted({m for name in BREAKDOWNS for m in breakdowns.measures_of(name)})
+    return breakdowns.breakdown_advisor_order(_figures_once(spark, folder, measures))
 
 
 VIEW_NAMES = ("advisor_monthly", "office_monthly", "client_profiles")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: AQE for runtime re-planning and skew splits,
 # UTC so that file times and parsed timestamps never depend on the host zone.
@@ -70,6 +70,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}/{uuid.uuid4().hex[:12]}"
 
 
+def store_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a result below the storage root and read it back, for steps that use it several times."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parallelism(spark: SparkSession) -> int:
     """Number of tasks for partitioned writes: the session's shuffle parallelism.
 

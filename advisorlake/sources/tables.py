@@ -3,7 +3,7 @@
 A *table folder* holds one Parquet dataset per table, named ``<table>.parquet``
 (a file or a folder of part files). This is the layout of a database export and
 of the inputs the jobs read; the warehouse of :mod:`advisorlake.plans.warehouse`
-keeps its own month-partitioned layout.
+keeps the months that loads replace beside it.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ from advisorlake.schemas import LANDED_FILES, REPORT_ROWS, TABLE_SCHEMAS
 DECLARED_SCHEMAS = {**TABLE_SCHEMAS, "landed_files": LANDED_FILES, "report_rows": REPORT_ROWS}
 
 
+def table_location(folder: str, name: str) -> str:
+    """Path of one table of a table folder."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a table folder; Catalyst prunes columns and pushes filters."""
     reader = spark.read
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return reader.parquet(table_location(folder, name))
 
 
 class TableFolder:

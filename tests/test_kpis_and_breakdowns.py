@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 from advisorlake.operators import breakdowns, kpis
+from advisorlake.schemas import KPI_MEASURES
 from tests.factories import table
 
 
@@ -53,8 +54,7 @@ def test_office_volume_nets_across_advisors(spark):
     assert len(office) == 1
     # 100 - 60 + 5 (advisor without positions) + 11 (NULL advisor)
     assert office[0]["volume_operado_rf"] == Decimal(56)
-    recon = {r["measure"]: r for r in kpis.kpi_reconciliation(
-        kpis.office_monthly(pos, rf, rv, bal), kpis.advisor_monthly(pos, rf, rv, bal)).collect()}
+    recon = {r["measure"]: r for r in kpis.kpi_reconciliation(pos, rf, rv, bal).collect()}
     assert len(recon) == 32
     assert recon["volume_operado_rf"]["difference"] == Decimal(56 - 160)
     assert recon["net_total"]["difference"] == 0
@@ -83,7 +83,7 @@ def test_sorted_codes_are_dense_over_many_partitions(spark):
 
 
 def figures(spark, rows):
-    base = {m: 0 for m in kpis.KPI_MEASURES}
+    base = {m: 0 for m in KPI_MEASURES}
     data = []
     for r in rows:
         d = dict(base)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from advisorlake.operators import clients, kpis
 from advisorlake.plans import ingestion, reporting
@@ -42,13 +43,29 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<codigo_assessor:string,codigo_cliente:bigint,data_posicao:" in text
 
 
-def test_month_filter_prunes_warehouse_partitions(spark):
-    wh = Warehouse.from_table_folder(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp") + "/wh",
-                                     data_dir("sf0.001"), ["positions"])
-    df = wh.fact_with_month("positions").where(F.col("month") == F.lit("2024-12-01").cast("date"))
-    text = plan_text(df)
-    assert "PartitionFilters: [isnotnull(month" in text
-    assert df.count() == df.where(F.month("data_posicao") == 12).count()
+def test_replacing_a_month_writes_no_other_month(spark):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp") + "/wh"
+    wh = Warehouse.from_table_folder(spark, root, data_dir("sf0.001"), ["positions"])
+    before = rows_of(wh.table("positions").collect())
+    month = date(2024, 12, 1)
+    december = wh.fact_with_month("positions", [month])
+    assert december.count() == wh.table("positions").where("trunc(data_posicao, 'month') = '2024-12-01'").count() > 0
+    wh.replace_month("positions", month, wh.stage("positions", december))
+    assert [f for f in os.listdir(f"{root}/tables/positions") if f.startswith("month=")] == ["month=2024-12-01"]
+    assert rows_of(wh.table("positions").collect()) == before
+    assert "PartitionFilters: [isnotnull(month" in plan_text(wh.fact_with_month("positions", [month]))
+
+
+def test_chart_jobs_and_reconciliation_read_facts_once(spark):
+    folder = data_dir("sf0.001")
+    for job in (reporting.run_breakdown_advisor_order, reporting.run_masked_advisor_table):
+        assert "positions.parquet" not in plan_text(job(spark, folder))  # the stored figures replace them
+    assert plan_text(reporting.run_kpi_reconciliation(spark, folder)).count("positions.parquet") == 1
+
+
+def test_parse_errors_read_data_rows_once(spark):
+    text = plan_text(ingestion.run_report_parse_errors(spark, data_dir("sf0.001")))
+    assert text.count("GreaterThan(row_num,1)") == 1
 
 
 def test_results_do_not_depend_on_partitioning(spark):
