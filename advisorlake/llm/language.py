@@ -12,6 +12,11 @@ The field is fitted on one short passage from each of at most
 documents are joined, so the training text switches language like the texts that
 the field has to read.
 
+These probabilities only weigh learned languages against each other. Whether a
+text is in any of them shows in how likely its trigrams are in the languages that
+the field reads in its words: far less than in the training passages, and it is in
+none. A text may mix learned languages freely.
+
 Defined results for odd input: NULL texts and texts without letters are ``und``
 with score 0, as is everything if no labelled document exists; NULL labels are
 not learned; repeated rows are labelled each; an empty table gives an empty
@@ -40,7 +45,10 @@ NOTHING = TRIGRAMS + AFFIXES + WORDS
 FREQUENT = 5
 ROUNDS, RATE = 25, 0.3
 
-FOUND = "lang_pred string, score double, other_words double"
+# A text may be so many bits a letter less likely than the passages of its languages, but must beat chance by one bit.
+MARGIN, UNSEEN = 4.0, 0.02
+
+FOUND = "lang_pred string, score double, other_words double, fit double"
 
 
 @dataclass
@@ -86,6 +94,7 @@ class LanguageField:
     weights: np.ndarray
     transitions: np.ndarray
     frequent: np.ndarray
+    fits: np.ndarray | None = None
 
     def scores(self, words: WordFeatures) -> np.ndarray:
         """Score of every word (rows) for every language."""
@@ -132,6 +141,23 @@ class LanguageField:
         return result[column, row], pairs
 
 
+def trigram_fits(trigrams: np.ndarray, source: np.ndarray, language: np.ndarray, languages: int) -> np.ndarray:
+    """How many bits each trigram (rows) lies above the least accepted likelihood of each language.
+
+    ``source`` is the passage and ``language`` the language of each trigram. What
+    is usual in a language is measured on its passages, each left out of its counts.
+    """
+    counts = np.zeros((TRIGRAMS, languages))
+    np.add.at(counts, (trigrams, language), 1)
+    total = counts.sum(axis=0)
+    _, passage, size = np.unique(source, return_inverse=True, return_counts=True)
+    _, same, own = np.unique(source * TRIGRAMS + trigrams, return_inverse=True, return_counts=True)
+    fresh = np.log2((counts[trigrams, language] - own[same] + UNSEEN) / (total[language] - size[passage] + UNSEEN * TRIGRAMS))
+    usual = np.bincount(language, fresh, languages) / np.maximum(total, 1)
+    least = np.maximum(usual - MARGIN, 1 - np.log2(TRIGRAMS))
+    return (np.log2((counts + UNSEEN) / (total + UNSEEN * TRIGRAMS)) - least).astype(np.float32)
+
+
 def fit(passages: list[tuple[str, str]], rounds: int = ROUNDS) -> LanguageField:
     """Fit on ``(text, language)`` passages by gradient ascent on the likelihood."""
     languages = sorted({language for _, language in passages})
@@ -155,6 +181,7 @@ def fit(passages: list[tuple[str, str]], rounds: int = ROUNDS) -> LanguageField:
     seen = np.zeros_like(field.transitions)
     np.add.at(seen, (truth[:-1][same], truth[1:][same]), 1)
     letters_of = np.diff(np.append(words.first, len(words.trigrams)))
+    field.fits = trigram_fits(words.trigrams.astype(np.int64), np.repeat(source, letters_of), np.repeat(truth, letters_of), len(languages))
     squares, move_squares = np.full(field.weights.shape, 1e-3), np.full(seen.shape, 1e-3)
     for _ in range(rounds):
         scores = np.add.reduceat(field.weights[words.trigrams], words.first, axis=0) + field.weights[words.extra].sum(axis=0)
@@ -189,15 +216,18 @@ def training_passages(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> list[
 
 
 def label_languages(text: Column, field: LanguageField) -> Column:
-    """Struct of ``lang_pred``, ``score`` (mean probability) and ``other_words`` (share in other languages)."""
+    """Struct of ``lang_pred``, ``score`` (mean probability), ``other_words`` (share in other languages) and ``fit``.
+
+    ``fit`` is positive if the words are likely enough in the learned languages, whichever they are.
+    """
     @F.pandas_udf(FOUND)
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array([*field.languages, UNDETERMINED], dtype=object)
         for texts in batches:
-            parts = [np.empty((0, 3))]
+            parts = [np.empty((0, 4))]
             for count, starts, codes in chunks(texts, " "):
                 words = word_features(np.append(codes, np.uint32(32)))
-                out = np.tile([len(field.languages), 0.0, 0.0], (count, 1))
+                out = np.tile([len(field.languages), 0.0, 0.0, 0.0], (count, 1))
                 if len(words.first) and field.languages:
                     owner = np.searchsorted(starts, words.place, side="right") - 1
                     each, _ = field.word_probabilities(field.scores(words).astype(float), owner)
@@ -205,11 +235,14 @@ def label_languages(text: Column, field: LanguageField) -> Column:
                     mean = np.add.reduceat(each, begins, axis=0) / sizes[:, None]
                     best = mean.argmax(axis=1)
                     other = each.argmax(axis=1) != np.repeat(best, sizes)
-                    out[known] = np.stack([best, mean.max(axis=1), np.add.reduceat(other, begins, dtype=float) / sizes], axis=1)
+                    fits = (np.add.reduceat(field.fits[words.trigrams], words.first, axis=0) * each).sum(axis=1)
+                    letters_of = np.diff(np.append(words.first, len(words.trigrams)))
+                    out[known] = np.stack([best, mean.max(axis=1), np.add.reduceat(other, begins, dtype=float) / sizes,
+                                           np.add.reduceat(fits, begins) / np.add.reduceat(letters_of, begins)], axis=1)
                 parts.append(out)
             rows = np.concatenate(parts)
             yield pd.DataFrame({"lang_pred": names[rows[:, 0].astype(int)], "score": np.clip(rows[:, 1], 0, 1),
-                                "other_words": rows[:, 2]})
+                                "other_words": rows[:, 2], "fit": rows[:, 3]})
 
     return label(text)
 
@@ -223,13 +256,14 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """Learn from the labelled documents outside the held-out quarter and label all of them."""
     field = fit(training_passages(docs.where(~held_out(F.col("doc_id")))))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                       label_languages(F.col("text"), field).alias("found")).select("doc_id", "held_out", "found.*")
+                       label_languages(F.col("text"), field).alias("found")).select(
+                           "doc_id", "held_out", "found.lang_pred", "found.score", "found.other_words")
 
 
-def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents whose words are in one learned language with at least this mean probability."""
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose words are in learned languages, be it one or several."""
     field = fit(training_passages(docs))
-    return docs.where(label_languages(F.col("text"), field)["score"] >= least)
+    return docs.where(label_languages(F.col("text"), field)["fit"] > 0)
 
 
 def run_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,17 @@ def test_switches_and_odd_rows(spark):
     assert got[1003].other_words == pytest.approx(12 / 45, abs=0.07)
     assert language.identify_languages(docs.limit(0)).count() == 0
     assert {r.lang_pred for r in language.identify_languages(docs.where("lang is null")).collect()} == {"und"}
+
+
+def test_mixed_documents_are_known_and_other_languages_are_not(spark):
+    stored = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("text IS NOT NULL").select("doc_id", "text", "lang")
+    learned = [r for r in stored.orderBy("doc_id").collect() if r.lang and len(r.text.split()) > 60]
+    part = {lang: " ".join(next(r.text for r in learned if r.lang == lang).split()[:60]) for lang in ("de", "en", "es", "fr")}
+    # Invented mixtures of stored texts, and invented sentences in languages without a label.
+    texts = [" ".join(part.values()), f"{part['de']} {part['fr']}", f"{part['en']} {part['es']} {part['fr']}", part["es"],
+             "съешь ещё этих мягких французских булок да выпей чаю", "12 !?", None,
+             "tämä on suomenkielinen lause jossa kerrotaan että koira juoksee metsässä ja kissa nukkuu"]
+    added = spark.createDataFrame([(-i, t, None) for i, t in enumerate(texts, 1)], stored.schema)
+    kept = {r.doc_id for r in language.in_known_language(stored.unionByName(added)).select("doc_id").collect()}
+    assert {i for i in kept if i < 0} == {-1, -2, -3, -4}
+    assert len([r for r in learned if r.doc_id in kept]) > 0.99 * len(learned)
