@@ -1,7 +1,7 @@
 """Find benchmark items inside training documents.
 
-Documents are read in windows as long as each benchmark item. A window and an
-item match if the weighted Jaccard similarity of their five-word shingles
+Documents are read in windows as long as each benchmark item; a document that is
+shorter than an item is one window. A window and an item match if the weighted Jaccard similarity of their five-word shingles
 (repeats weigh) is at least 0.8. Candidates come from SimHash fingerprints of
 the shingles: 64 bits in five blocks, and whatever pair differs in at most
 ``RADIUS`` bits differs in at most three bits of some block. Items are indexed
@@ -9,7 +9,7 @@ under every such variant of each block, so the join finds all windows within
 the radius, and the similarity itself decides.
 
 Only windows that can match get a fingerprint: one of ``n`` shingles needs at
-least ``2 * 0.8 / 1.8`` of them among the shingles of items of its length. That
+least ``(n + m) * 0.8 / 1.8`` of them among the shingles of items of ``m``. That
 bound follows from the similarity and loses nothing.
 
 Words are runs of letters and digits in lower case, so punctuation, case and
@@ -100,12 +100,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
                         .agg(F.collect_set("length").alias("lengths")), "item-shingles")
     keyed = with_text_key(docs.select("doc_id", "text"))
 
-    # Windows with enough shingles of items of their own length.
-    places = keyed.select("_text_key", "_text_key2", F.posexplode(shingles(F.col("text"))).alias("place", "gram"))
-    needed = F.ceil(F.col("length") * (2 * similarity / (1 + similarity)) - 1e-9).cast("int")
+    # Windows with enough shingles of items of one length.
+    places = (keyed.select("_text_key", "_text_key2", shingles(F.col("text")).alias("grams"))
+              .select("_text_key", "_text_key2", F.size("grams").alias("size"), F.posexplode("grams").alias("place", "gram")))
+    needed = F.ceil((F.col("length") + F.least("length", "size")) * (similarity / (1 + similarity)) - 1e-9).cast("int")
     hits = (places.join(small_side(known), "gram")
-            .select("_text_key", "_text_key2", "place", F.explode("lengths").alias("length"))
-            .groupBy("_text_key", "_text_key2", "length").agg(F.sort_array(F.collect_set("place")).alias("places"))
+            .select("_text_key", "_text_key2", "size", "place", F.explode("lengths").alias("length"))
+            .groupBy("_text_key", "_text_key2", "size", "length").agg(F.sort_array(F.collect_set("place")).alias("places"))
             .withColumn("needed", needed).where(F.size("places") >= F.col("needed")))
     # The first hit of such a window has at most (length - needed) misses before it.
     dense = F.filter("places", lambda p, i: F.get("places", i + F.col("needed") - 1) - p < F.col("length"))
@@ -117,7 +118,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     printed = materialize(
         found.select("doc_id", "_text_key", "_text_key2", "length", "starts", shingles(F.col("text")).alias("grams"))
         .select("doc_id", "_text_key", "_text_key2", "length", "grams", F.explode("starts").alias("word_start"))
-        .where(F.col("word_start") + F.col("length") <= F.size("grams"))
+        .where(F.col("word_start") + F.least(F.col("length"), F.size("grams")) <= F.size("grams"))
         .withColumn("grams", F.slice("grams", F.col("word_start") + 1, F.col("length")))
         .withColumn("print", fingerprint(F.col("grams"))), "window-prints")
 
@@ -138,9 +139,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
             .withColumn("similarity", weighted_similarity(F.col("grams"), F.col("item_grams")))
             .where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "_text_key", "_text_key2", "item_id", "length")
-            .agg(F.max(F.struct("similarity", (-F.col("word_start")).alias("from"), "bits")).alias("best"))
+            .agg(F.max(F.struct("similarity", (-F.col("word_start")).alias("from"), "bits", F.size("grams").alias("size"))).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.from")).alias("word_start"),
-                    (F.col("length") + SHINGLE_WORDS - 1).alias("words"), "best.similarity", "best.bits", "_text_key", "_text_key2"))
+                    (F.col("best.size") + SHINGLE_WORDS - 1).alias("words"), "best.similarity", "best.bits", "_text_key", "_text_key2"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -27,9 +27,10 @@ def plain_leaks(docs, items):
         own = grams(text)
         for item in set().union(*[where.get(g, set()) for g in own]):
             order, counts = wanted[item]
-            for s in range(len(own) - len(order) + 1):
-                common = (Counter(own[s:s + len(order)]) & counts).total()
-                if common / (2 * len(order) - common) >= 0.8:
+            for s in range(max(1, len(own) - len(order) + 1)):
+                window = own[s:s + len(order)]
+                common = (Counter(window) & counts).total()
+                if common / (len(window) + len(order) - common) >= 0.8:
                     found.add((doc_id, item))
                     break
     return found
@@ -62,3 +63,16 @@ def test_altered_items_and_odd_rows(spark):
     assert {r.key for r in kept.collect()} == {"k"}
     assert decontamination.benchmark_leaks(docs.limit(0), items).count() == 0
     assert decontamination.without_leaks(docs, items.limit(0)).count() == 13
+
+
+def test_documents_shorter_than_an_item(spark):
+    words = [f"w{i}" for i in range(25)]
+    docs = [(1, " ".join(words[:23])), (2, " ".join(words[2:])), (3, " ".join(words[:20])), (4, " ".join(words[:21])), (5, "w1 w2")]
+    items = [(7, " ".join(words))]
+    want = {(1, 7), (2, 7), (4, 7)}
+    assert plain_leaks(docs, items) == want
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.benchmark_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+    assert {r.doc_id: (r.word_start, r.words, round(r.similarity, 3)) for r in got}[1] == (0, 23, 0.905)
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {3, 5}
