@@ -8,7 +8,8 @@ how readily a text switches language. Forward-backward over passages of
 document's language is the one with the highest mean over all its words.
 
 The field is fitted on one short passage from each of at most
-``TRAINING_DOCUMENTS`` labelled documents, chosen by a hash. Passages of two
+``TRAINING_DOCUMENTS`` labelled documents of each language, chosen by a hash, so a
+language is learned as well in a large corpus as in a small one. Passages of two
 documents are joined, so the training text switches language like the texts that
 the field has to read.
 
@@ -30,13 +31,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advisorlake.llm.characters import chunks, letters
 from advisorlake.llm.common import WHITE_SPACE, read_stored
 
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 1500
 PASSAGE = 64
 UNDETERMINED = "und"
 # Weights are found by hash: trigrams, affixes and whole words have a range each.
@@ -202,17 +203,20 @@ def fit(passages: list[tuple[str, str]], rounds: int = ROUNDS) -> LanguageField:
 
 
 def training_passages(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
-    """A passage of half ``PASSAGE`` words from each of at most ``limit`` labelled documents, chosen by hash."""
+    """A passage of half ``PASSAGE`` words from each of at most ``limit`` documents of each label, chosen by hash."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    # A hash leaves about twice the limit before anything is sorted, however large the corpus.
-    share = min(1.0, 2 * limit / max(1, labelled.count()))
+    # A hash leaves about twice the limit of each label before anything is sorted, however large the corpus.
+    shares = labelled.groupBy("lang").agg((F.lit(2.0 * limit) / F.count("*")).alias("share"))
     order = F.xxhash64("doc_id", F.lit("passage"))
     words = F.split("text", WHITE_SPACE)
     half = PASSAGE // 2
     start = F.pmod("order", F.greatest(F.size(words) - half, F.lit(0)) + 1).cast("int") + 1
-    return [tuple(r) for r in labelled.withColumn("order", order).where(F.pmod("order", F.lit(1 << 20)) <= share * (1 << 20))
-            .select("order", F.array_join(F.slice(words, start, half), " ").alias("text"), "lang")
-            .orderBy("order", "text", "lang").limit(limit).select("text", "lang").collect()]
+    thinned = (labelled.join(F.broadcast(shares), "lang").withColumn("order", order)
+               .where(F.pmod("order", F.lit(1 << 20)) <= F.col("share") * (1 << 20))
+               .select("order", F.array_join(F.slice(words, start, half), " ").alias("text"), "lang"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    return [tuple(r) for r in thinned.withColumn("place", place).where(F.col("place") <= limit)
+            .orderBy("order", "text", "lang").select("text", "lang").collect()]
 
 
 def label_languages(text: Column, field: LanguageField) -> Column:

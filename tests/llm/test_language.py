@@ -62,3 +62,11 @@ def test_mixed_documents_are_known_and_other_languages_are_not(spark):
     kept = {r.doc_id for r in language.in_known_language(stored.unionByName(added)).select("doc_id").collect()}
     assert {i for i in kept if i < 0} == {-1, -2, -3, -4}
     assert len([r for r in learned if r.doc_id in kept]) > 0.99 * len(learned)
+
+
+def test_rare_languages_get_all_their_passages(spark):
+    # Invented texts: one label in a thousand is rare.
+    rows = [(i, f"word{i} and more", "rare" if i % 1000 == 0 else "common") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = [lang for _, lang in language.training_passages(docs, limit=20)]
+    assert (labels.count("rare"), labels.count("common")) == (5, 20)
