@@ -1,7 +1,8 @@
 """Find credentials in documents, with a random forest that removes false positives.
 
-A pattern finds candidates: long runs of credential characters with digits in
-them. Each gets features of the value (length, how its characters follow each
+There are two kinds of candidates: runs of 16 or more credential characters with
+digits in them, and whatever is assigned to a name with a credential word in it,
+however short and whatever its signs. Each gets features of the value (length, how its characters follow each
 other, how much of it dictionary words cover), of the document's path and of the
 neighbouring words. A random forest trained on labelled findings decides.
 
@@ -22,6 +23,7 @@ import random
 import re
 import string
 import uuid
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,9 +35,16 @@ from pyspark.sql import functions as F
 
 from advisorlake.llm.common import materialize, read_stored, small_side, with_text_key
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,512}={0,2}(?![A-Za-z0-9_+/\-])")
 CREDENTIAL_WORDS = frozenset("token secret password passwd pwd key apikey auth authorization bearer credential "
                              "credentials access private login".split())
+RUN = re.compile(r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}={0,2}(?![A-Za-z0-9_+/\-])")
+ASSIGNMENT = re.compile(r"(?::=|=>|=+|:)[ \t]*(?:(?:bearer|basic)[ \t]+)?", re.IGNORECASE)
+NAME_CHARACTERS = 60
+_NAME = rf"(?:{'|'.join(sorted(CREDENTIAL_WORDS))})[\w\-]*"
+NAME = re.compile(rf"{_NAME}[\"'`\]]*[ \t]*$", re.IGNORECASE)
+# In quotes up to the closing one; else up to white space or a sign that ends the value, such as the & of a query.
+VALUE = re.compile(rf"([\"'`])(?P<quoted>[^\n]+?)\1|(?!{_NAME}[:=])(?P<plain>(?:[^\s\"'`,;&)\]}}>]|[,;&)\]}}>](?![\w\-]*=|[\s\"'`,;&)\]}}>.]|$))+)",
+                   re.IGNORECASE)
 HARMLESS_WORDS = frozenset("commit revision checksum digest sha sha1 sha256 md5 hash etag uuid guid id integrity build "
                            "version example sample placeholder dummy fake order invoice card phone".split())
 # Words that placeholders and identifiers are made of.
@@ -43,11 +52,13 @@ DICTIONARY = ("example", "sample", "test", "dummy", "fake", "placeholder", "chan
               "secret", "password", "user", "admin", "default", "config", "value", "name", "file", "path", "page", "image",
               "section", "chapter", "version", "release", "module", "function", "object", "service", "client", "server")
 HARMLESS_PATH = re.compile(r"test|example|sample|doc|lock|fixture|vendor", re.IGNORECASE)
+# Variables, calls and placeholders stand for a value that is elsewhere.
+REFERENCE = re.compile(r"[$%]?[{<(\[*].*|\$\w+|[A-Za-z_][\w.]*[(\[].*|[a-z_]+(\.[a-z_]+)+", re.DOTALL)
 CONTEXT_CHARACTERS = 60
 REPLACEMENT = "[SECRET]"
 
 FEATURES = ("length", "digits", "upper_case", "hexadecimal", "class_changes", "entropy", "vowel_pairs", "dictionary_cover",
-            "harmless_path", "credential_before", "harmless_before", "assigned", "quoted", "dashes")
+            "harmless_path", "credential_before", "harmless_before", "assigned", "quoted", "dashes", "signs", "reference")
 FOUND = "array<struct<start:int,length:int,features:array<double>>>"
 
 TREES, DEPTH, SEED = 30, 6, 7
@@ -71,7 +82,22 @@ def features_of(text: str, start: int, end: int, path: str = "") -> list[float]:
         -sum(n / size * math.log2(n / size) for n in Counter(value).values()),
         len(re.findall(r"[bcdfghjklmnpqrstvwxyz][aeiou]", lowered)) / size, len(covered) / size,
         bool(HARMLESS_PATH.search(path)), bool(CREDENTIAL_WORDS.intersection(words)), bool(HARMLESS_WORDS.intersection(words)),
-        bool(re.search(r"[=:]\W*$", before)), before[-1:] in {'"', "'", "`"} and after == before[-1:], value.count("-"))]
+        bool(re.search(r"[=:]\W*$", before)), before[-1:] in {'"', "'", "`"} and after == before[-1:], value.count("-"),
+        sum(k == "o" and c not in "_+/-= " for k, c in zip(kinds, value)) / size, bool(REFERENCE.fullmatch(value)))]
+
+
+def spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of all candidates in order; a run inside an assigned value is part of that."""
+    assigned, end = [], 0
+    for mark in ASSIGNMENT.finditer(text):
+        if mark.start() >= end and NAME.search(text, max(0, mark.start() - NAME_CHARACTERS), mark.start()):
+            value = VALUE.match(text, mark.end())
+            if value:
+                start, end = value.span(value.lastgroup)
+                assigned.append((start, end))
+    starts, ends = [s for s, _ in assigned], [e for _, e in assigned]
+    runs = [m.span() for m in RUN.finditer(text)]
+    return sorted(assigned + [(s, e) for s, e in runs if bisect_right(ends, s) == bisect_left(starts, e)])
 
 
 def candidates(text: Column, path: Column) -> Column:
@@ -79,8 +105,8 @@ def candidates(text: Column, path: Column) -> Column:
     @F.pandas_udf(FOUND)
     def find(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, paths in batches:
-            yield pd.Series([[{"start": m.start(), "length": m.end() - m.start(),
-                               "features": features_of(t, m.start(), m.end(), p or "")} for m in CANDIDATE.finditer(t or "")]
+            yield pd.Series([[{"start": start, "length": end - start,
+                               "features": features_of(t, start, end, p or "")} for start, end in spans(t or "")]
                              for t, p in zip(texts, paths, strict=True)], dtype=object)
 
     return find(text, path)
@@ -102,14 +128,34 @@ def invented_findings(spark: SparkSession, examples: int = EXAMPLES, seed: int =
         value = rng.choice([
             lambda: rng.randbytes(rng.choice((16, 20, 24, 32))).hex(), lambda: characters(mixed, 19, 63),
             lambda: base64.b64encode(rng.randbytes(rng.choice((20, 30, 33)))).decode(),
-            lambda: rng.choice(("sk_", "pk-", "ghx_", "AK")) + characters(mixed, 20, 40)])()
+            lambda: rng.choice(("sk_", "pk-", "ghx_", "AK")) + characters(mixed, 20, 40),
+            lambda: base64.b64encode(rng.randbytes(rng.randint(100, 3000))).decode()])()
         return value.upper() if rng.random() < 0.1 else value
 
+    def password() -> str:
+        signs = "!#$%&*+-.?@^_~"
+        word = "".join(rng.choice("bcdfgklmnprst") + rng.choice("aeiou0134") for _ in range(rng.randint(2, 4)))
+        return rng.choice([
+            lambda: word.title() + rng.choice(signs) + str(rng.randint(0, 9999)), lambda: word + str(rng.randint(10, 9999)),
+            lambda: "".join(rng.choice(string.ascii_letters + string.digits + signs) for _ in range(rng.randint(8, 24))),
+            lambda: "".join(rng.choice(string.ascii_letters) for _ in range(rng.randint(12, 40))),
+            lambda: ".".join(characters(string.ascii_letters + string.digits, 15, 60) for _ in range(3))])()
+
+    def no_password() -> str:
+        name = "_".join(rng.choice(DICTIONARY) for _ in range(rng.randint(1, 2)))
+        return rng.choice([
+            lambda: rng.choice((*fillers, *DICTIONARY, "None", "null", "true", "false", "required", "string", "optional")),
+            lambda: str(rng.randint(0, 9999)), lambda: f"{name}()", lambda: f"${{{name.upper()}}}", lambda: f"<{name}>",
+            lambda: f"{name}.{rng.choice(DICTIONARY)}", lambda: "*" * rng.randint(3, 12), lambda: filler(rng.randint(2, 6)),
+            lambda: f'{name}["{rng.choice(DICTIONARY)}"]'])()
+
     def secret() -> str:
         word = rng.choice(sorted(CREDENTIAL_WORDS))
         word = rng.choice((word, word.upper(), f"my_{word}", f"{word.title()}"))
         mark = rng.choice((" = ", "=", ": ", ":", " := ", " "))
         quote = rng.choice(('"', "'", "", '"'))
+        if mark != " " and rng.random() < 0.4:
+            return f"{word}{mark}{quote}", password(), quote
         return f"{word}{mark}{quote}", random_value(), quote
 
     def harmless() -> str:
@@ -123,6 +169,8 @@ def invented_findings(spark: SparkSession, examples: int = EXAMPLES, seed: int =
 
     def placeholder() -> str:
         word, quote = rng.choice(sorted(CREDENTIAL_WORDS)), rng.choice(('"', ""))
+        if rng.random() < 0.6:
+            return f"{word}{rng.choice((' = ', '=', ': '))}{quote}", no_password(), quote
         value = "-".join(rng.choice(DICTIONARY) for _ in range(rng.randint(3, 5))) + f"-{rng.randint(1, 99)}"
         if rng.random() < 0.5:  # card and account numbers also stand near credentials
             return f"{word} = {quote}{random_value()}{quote} ", str(rng.randrange(10**15, 10**19)), ""

@@ -5,6 +5,8 @@ All credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
+import random
 import re
 
 import pytest
@@ -45,3 +47,14 @@ def test_odd_rows_and_redaction(spark, forest):
     changed = {2: "é token = \"[SECRET]\", api_key=[SECRET] end", 4: 'key: "[SECRET]"', 7: 'key: "[SECRET]"'}
     assert sorted(r.text or "" for r in got.collect()) == sorted(changed.get(i, t) or "" for i, t in enumerate(texts))
     assert secret_scan.redact_secrets(docs.limit(0), forest).count() == 0
+
+
+def test_long_short_and_mixed_values_are_found(spark, forest):
+    rng = random.Random(5)
+    long = base64.b64encode(rng.randbytes(1500)).decode()
+    texts = [f'private_key = "{long}"', 'password = "Tr0ub4dor&3" and more', "db_password: x7#kQ!9z, then", 'secret="qWzRtLpXvBnMkJhG"',
+             "password = get_password()", 'password: required', "the key: a list of names", "see token=${TOKEN} here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'' AS source")
+    got = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, forest).collect()}
+    changed = ['private_key = "[SECRET]"', 'password = "[SECRET]" and more', "db_password: [SECRET], then", 'secret="[SECRET]"']
+    assert [got[i] for i in range(len(texts))] == changed + texts[4:]
