@@ -14,7 +14,8 @@ tile sizes, and equal vectors spread over tiles like any others.
 Defined results for odd input: vectors that are NULL, empty or all zero, or
 hold a NULL or non-finite component, take no part; vectors of different length
 never meet; a query with fewer than k candidates gets them all; ties go to the
-smaller identifier; repeated candidate rows count each; an empty table gives no
+smaller identifier; repeated candidate rows count each, repeated queries once
+(with the smallest of their vectors); an empty table gives no
 rows. Other columns are ignored.
 """
 
@@ -98,7 +99,8 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int, id_col
                 .where(F.col("id").isNotNull() & usable_vector(F.col("vector")))
                 .withColumn("dims", F.size("vector")))
 
-    asked, all_rows = usable(queries), usable(candidates)
+    asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dims", F.size("vector"))
+    all_rows = usable(candidates)
     query_tiles = max(1, -(-asked.count() // QUERY_TILE))
     candidate_tiles = max(1, -(-all_rows.count() // CANDIDATE_TILE))
 

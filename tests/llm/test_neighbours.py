@@ -46,3 +46,10 @@ def test_ties_few_candidates_and_unusable_vectors(spark, monkeypatch):
     assert [tuple(r) for r in got if r.query_id == 31] == [(31, 1, 32, 0.0)]
     assert {r.query_id for r in got} == {*range(9), 30, 31, 32}
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0), k=5).count() == 0
+
+
+def test_repeated_queries_get_one_list(spark):
+    df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(9)], "vec_id long, embedding array<double>")
+    query = df.where("vec_id = 0")
+    got = neighbours.nearest_neighbours(df, query.unionByName(query), k=5).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(i, i) for i in range(1, 6)]
