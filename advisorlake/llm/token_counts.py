@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorlake.llm.common import read_stored
+from advisorlake.llm.common import materialize, read_stored
 from advisorlake.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k"
@@ -125,10 +125,18 @@ class TokenRollup:
                 .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents > 0"))
 
 
-def run_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all stored documents into a new rollup and return its totals."""
+def run_token_totals(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Load all stored documents into a new rollup, batch by batch, and return its totals.
+
+    The named documents of the first batch arrive once more as a revision, which
+    takes back what was counted for them before.
+    """
     rollup = TokenRollup.create(spark, new_run_dir(spark, "token-rollup"))
     count = token_counter(spark)
-    rollup.commit(1, read_stored(spark, folder, "documents").select(
-        "doc_id", "source", "lang", F.lit(TOKENIZER).alias("tokenizer"), count("text").alias("tokens")))
+    counted = materialize(read_stored(spark, folder, "documents").select(
+        "doc_id", "source", "lang", F.lit(TOKENIZER).alias("tokenizer"), count("text").alias("tokens")), "token-counts")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    for batch in range(batches):
+        rollup.commit(batch + 1, counted.where(part == batch))
+    rollup.commit(batches + 1, counted.where((part == 0) & F.col("doc_id").isNotNull()))
     return rollup.totals()

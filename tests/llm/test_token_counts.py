@@ -65,3 +65,10 @@ def test_stored_documents_match_the_encoder(spark):
         want[r.source, r.lang] = n + 1, t + len(encoding.encode_ordinary(r.text or ""))
     got = token_counts.run_token_totals(spark, data_dir("odd")).collect()
     assert {(r.source, r.lang): (r.documents, r.tokens) for r in got} == want
+
+
+def test_stored_documents_are_revised_without_a_change_of_totals(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_counts, "new_run_dir", lambda spark, name: str(tmp_path / name))
+    totals = token_counts.run_token_totals(spark, data_dir("sf0.01")).groupBy().sum("documents").first()[0]
+    assert totals == spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").count()
+    assert spark.read.parquet(str(tmp_path / "token-rollup" / "changes")).where("documents < 0").count() > 0
