@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +58,23 @@ def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(setting, rows)
 
 
+@contextmanager
+def small_text_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand at most so many documents at a time to Python workers, for jobs that run inside the block.
+
+    Spark's default of 10,000 rows suits short rows; whole documents need less.
+    A smaller number that the session has set itself stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def small_side(df: DataFrame, lists: str | None = None, most: int = 1_000_000) -> DataFrame:
     """Mark a materialized join side of narrow columns for broadcast if its size allows it.
 
