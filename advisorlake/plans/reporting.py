@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advisorlake.operators import breakdowns, clients, kpis
+from advisorlake.operators import breakdowns, client_care, client_months, clients, kpis
 from advisorlake.schemas import BREAKDOWNS, KPI_MEASURES
 from advisorlake.session import store_once
 from advisorlake.sources.tables import TableFolder
@@ -167,3 +167,31 @@ def run_register_views(spark: SparkSession, folder: str) -> DataFrame:
 def run_advisor_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     """Advisor custody, net inflow and revenue against the previous calendar month."""
     return kpis.advisor_month_over_month(_figures(TableFolder(spark, folder)))
+
+
+def run_custody_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each advisor's monthly change in custody, by cause."""
+    return client_months.custody_bridge(TableFolder(spark, folder).positions)
+
+
+def run_client_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each client's advisor, segment, profession and sex stayed the same."""
+    return client_months.client_history(TableFolder(spark, folder).positions)
+
+
+def run_idle_cash(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients whose cash lies uninvested."""
+    t = TableFolder(spark, folder)
+    return client_care.idle_cash(t.balances, t.fixed_income_orders, t.equity_orders)
+
+
+def run_maturing_investments(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed income that clients hold on the day of the latest order, with its maturity."""
+    t = TableFolder(spark, folder)
+    return client_care.maturing_investments(t.fixed_income_orders, t.positions)
+
+
+def run_order_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by the advisor they name and the client's advisor on that day."""
+    t = TableFolder(spark, folder)
+    return client_care.order_credit(t.positions, t.fixed_income_orders, t.equity_orders)
