@@ -58,19 +58,14 @@ def backup_by_day(spark: SparkSession, facts: dict[str, DataFrame], out: str) ->
     for name, df in facts.items():
         path = f"{out}/daily/{name}"
         exports.write_daily_split(name, df, path)
-        parts.append(_day_counts(spark, name, path))
+        parts.append(exports.read_daily_split(name, df, path).groupBy("day").agg(F.count("*").alias("rows"))
+                     .select(F.lit(name).alias("table_name"), "day", "rows"))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
 
 
-def _day_counts(spark: SparkSession, name: str, path: str) -> DataFrame:
-    back = spark.read.parquet(path)
-    return (back.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), F.col("day").cast("date").alias("day"), "rows"))
-
-
 def backup_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], out: str) -> DataFrame:
     """Full copy of every table and daily split of the facts, continuing past failures.
 
@@ -95,7 +90,7 @@ def backup_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]],
             try:
                 path = f"{out}/daily/{name}"
                 exports.write_daily_split(name, df, path)
-                daily_files = spark.read.parquet(path).select("day").distinct().count()
+                daily_files = exports.read_daily_split(name, df, path).select("day").distinct().count()
             except Exception:
                 log.exception("daily backup of %s failed", name)
                 errors += 1

@@ -165,6 +165,13 @@ FACT_DATE_COLUMNS: dict[str, str] = {
     "fixed_income_orders": "data_ordem",
     "equity_orders": "data_ordem",
 }
+# The amount that sums up a fact table: custody, cash or traded volume.
+FACT_AMOUNT_COLUMNS: dict[str, str] = {
+    "positions": "net_em_m",
+    "balances": "saldo_total",
+    "fixed_income_orders": "volume",
+    "equity_orders": "volume",
+}
 DATABASE_TABLES = ["positions", "balances", "fixed_income_orders", "equity_orders",
                    "asset_types", "professions", "file_ledger"]
 
