@@ -48,6 +48,8 @@ REFERENCE_SQL_VIEWS = {
                            "changed_files", "skip_loaded_dates", "clean_positions_report",
                            "clean_balances_report", "clean_fixed_income_report",
                            "clean_equity_report"],
+    "month_versions": ["discover_reports", "route_reports", "order_file_dates", "clean_positions_report",
+                       "clean_balances_report", "clean_fixed_income_report", "clean_equity_report"],
     "backfill_reports": ["discover_reports", "route_reports", "order_file_dates",
                          "clean_positions_report", "clean_balances_report",
                          "clean_fixed_income_report", "clean_equity_report"],

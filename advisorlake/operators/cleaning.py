@@ -159,10 +159,9 @@ def order_file_dates(landed: DataFrame, report_rows: DataFrame) -> DataFrame:
             F.count_if(F.col("_footer") | F.col("_order_date").isNull()).alias("dropped_rows"))
         parts.append(per_file)
     found = parts[0].unionByName(parts[1])
-    # Files whose sheet holds only the header row still get a row, with no date.
+    # Files whose sheet holds only the header row still get a row, with no date; the first sheet row may be blank.
     files = (discover_reports(landed).where(F.col("report").isin("ordens_rf", "ordens_rv"))
-             .join(report_rows.where(F.col("row_num") == 1).select("file_path").distinct(),
-                   "file_path")
+             .join(report_rows.select("file_path").distinct(), "file_path")
              .select("file_path", "report"))
     result = files.join(found, ["file_path", "report"], "left")
     return result.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from advisorlake.operators import cleaning, files, lookups
 from advisorlake.plans import loading
 from advisorlake.schemas import REPORTS
+from advisorlake.session import store_once
 from advisorlake.sources.tables import TableFolder
 
 # Processing time of a recorded batch unless the caller names one; fixed, so that reruns agree.
@@ -162,12 +163,18 @@ def run_backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
     return loading.backfill_reports(wh, t.landed_files, t.report_rows)
 
 
+def run_month_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each month after the whole landing backlog was loaded."""
+    t = TableFolder(spark, folder)
+    wh = loading.seeded_warehouse(spark, folder, "month_versions")
+    loading.load_backlog(wh, t.landed_files, t.report_rows)
+    return loading.month_versions(wh)
+
+
 def run_quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sheet rows that loads of the newest files refuse to a quarantine table and return it."""
     t = TableFolder(spark, folder)
-    wh = loading.seeded_warehouse(spark, folder, "quarantine_rejected_rows", [])
-    wh.write_quarantine("newest", cleaning.quarantine_rejected_rows(t.landed_files, t.report_rows))
-    return wh.quarantine()
+    return store_once(cleaning.quarantine_rejected_rows(t.landed_files, t.report_rows), "quarantine")
 
 
 def run_restatement_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,35 +2,31 @@
 
 A load takes one report file, decides its target month from file-level facts
 (the date in a snapshot's name, the latest valid order date of an order file)
-and only then writes, in this order:
-
-1. the cleaned batch is staged (written and read back), and the differences
-   between the file's headers and the expected ones are stored;
-2. the target month is replaced by the staged batch;
-3. unseen professions or asset types are appended to the lookup lists;
-4. refused rows go to the quarantine log and the counts to the load audit;
-5. the file is recorded in the ledger, last.
-
-A file without sheet rows, without a data date or without a valid order date
-fails before step 1 and changes nothing. Every step can be repeated: a rerun
-replaces the same month with the same rows. The driver only handles file-level
+and writes the month's new rows, the lookup values that they add, the refused
+rows and the differences between the file's headers and the expected ones. One
+log entry then makes all of it visible and records the file in the ledger. A load
+that stops before that has changed nothing and is due again.
+
+A file fails, and changes nothing, if it has no sheet rows, none of its report's
+headers, no data date or no valid order date. The driver only handles file-level
 metadata (one row per landed file); report rows stay in Spark.
 """
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import asdict, dataclass
+import uuid
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from advisorlake.functions.parsing import month_start
-from advisorlake.operators import cleaning, files, lookups
-from advisorlake.plans.warehouse import AUDIT_SCHEMA, Warehouse
-from advisorlake.schemas import REPORTS
+from advisorlake.functions.parsing import month_start, zero_if_null
+from advisorlake.operators import cleaning, exports, files, lookups
+from advisorlake.plans.warehouse import HEADER_CHECK_SCHEMA, Warehouse
+from advisorlake.schemas import FACT_AMOUNT_COLUMNS, FACT_DATE_COLUMNS, REPORTS
 from advisorlake.session import new_run_dir
 
 INGEST_SCHEMA = T.StructType([
@@ -60,18 +56,32 @@ class LoadOutcome:
     values_nulled: int = 0
 
 
+# The lookup list that each fact table's loads add to.
+LOOKUPS = {"positions": "professions", "fixed_income_orders": "asset_types", "equity_orders": "asset_types"}
+COUNTS = ("rows_read", "rows_rejected", "rows_removed", "rows_inserted", "values_nulled")
+
+
 def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report: str,
-              file_path: str, processed_at: datetime | None = None,
-              record: bool = True) -> LoadOutcome:
-    """Load one report file into its fact table, replacing its target month."""
+              file_path: str, processed_at: datetime | None = None, name: str | None = None) -> LoadOutcome:
+    """Load one report file into its fact table, replacing its target month.
+
+    A load with a ``name`` happens once: asked for again, it reports what it did.
+    """
     spec = REPORTS[report]
     table = spec.table
+    if name is not None:
+        done = wh.loads().where(F.col("load_name") == name).first()
+        if done is not None:
+            return LoadOutcome(file_path, report, "loaded", done["month"], **{c: done[c] for c in COUNTS})
     file_rows = report_rows.where(F.col("file_path") == file_path)
     file_landed = landed.where(F.col("file_path") == file_path)
-    if file_rows.limit(1).count() == 0:
+    header = file_rows.where(F.col("row_num") == 1).select("cells.text").first()
+    labels = {text for text in (header[0] or [] if header else []) if text and text.strip(" ")}
+    expected = {label for label, _, _ in spec.headers}
+    if not labels & expected:
         return LoadOutcome(file_path, report, "failed")
 
-    # Typed rows are staged once; validation, counts and the batch read them back.
+    # Typed rows are staged once; validation, counts and the new version read them back.
     typed = wh.stage(f"typed_{table}", cleaning.typed_report_rows(file_landed, file_rows, report))
     counts = typed.agg(F.count(F.lit(1)).alias("read"),
                        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
@@ -79,78 +89,69 @@ def load_file(wh: Warehouse, landed: DataFrame, report_rows: DataFrame, report:
                                   F.lit(0)).alias("nulled"),
                        F.coalesce(F.max("row_num"), F.lit(1)).alias("last_row"),
                        F.max("target_month").alias("month")).first()
-    if spec.is_order:
-        month = counts["month"]
-    else:
-        routed = files.route_reports(file_landed)
-        row = routed.select(month_start(F.col("data_date"))).first()
-        month = row[0] if row else None
+    month = counts["month"]
+    if not spec.is_order:
+        routed = files.route_reports(file_landed).select(month_start(F.col("data_date"))).first()
+        month = routed[0] if routed else None
     if month is None:
         return LoadOutcome(file_path, report, "failed")
 
-    modified_at = file_landed.select("modified_at").first()[0]
-    load_key = hashlib.md5(f"{file_path}|{modified_at.isoformat()}".encode()).hexdigest()
-    # A load that stopped halfway is repeated with its own ids and first count.
-    stopped = wh.unfinished_loads().where(F.col("load_key") == load_key).first()
-    first_id = stopped["first_id"] if stopped else wh.max_id(table)
-    rows_removed = stopped["rows_removed"] if stopped else wh.month_rows(table, month)
-    columns = [c for c in spec.schema.fieldNames() if c != "id"]
-    # Row numbers are unique within a file, so max id + row number is a fresh,
-    # distinct id for every written row without numbering them in one task.
-    batch = typed.where(F.col("reason").isNull()).select(
-        (F.lit(first_id) + F.col("row_num") - 1).cast("bigint").alias("id"), *columns)
-    staged = wh.stage(table, batch)
+    key = uuid.uuid4().hex
+    first_id = wh.max_id(table)
     outcome = LoadOutcome(file_path, report, "loaded", month,
                           rows_read=counts["read"], rows_rejected=counts["rejected"],
-                          rows_removed=rows_removed,
+                          rows_removed=wh.month_rows(table, month),
                           rows_inserted=counts["read"] - counts["rejected"],
                           values_nulled=counts["nulled"])
-
-    # Ids up to first_id + last_row - 1 are taken from here on, whether written or not.
-    wh.mark_ids(table, first_id + counts["last_row"] - 1)
-    wh.write_header_check(load_key, cleaning.header_drift(file_landed, file_rows))
-    if not stopped:
-        wh.start_load(load_key, file_path, modified_at, first_id, rows_removed)
-    wh.replace_month(table, month, staged)
-    register_lookups(wh, table, staged)
-    wh.write_quarantine(load_key, typed.where(F.col("reason").isNotNull())
-                         .select("file_path", "row_num", "reason"))
-    audit = {k: v for k, v in asdict(outcome).items()
-             if k in ("file_path", "rows_read", "rows_rejected", "rows_removed", "rows_inserted",
-                      "values_nulled")}
-    audit["target_table"] = spec.target_table
-    wh.write_audit(load_key, wh.spark.createDataFrame([audit], schema=AUDIT_SCHEMA))
-    if record:
-        record_files(wh, file_landed, processed_at)
+    columns = [c for c in spec.schema.fieldNames() if c != "id"]
+    # Row numbers are unique within a file, so max id + row number is a fresh,
+    # distinct id for every written row without numbering them in one task.
+    rows = wh.write_version(table, key, typed.where(F.col("reason").isNull()).select(
+        (F.lit(first_id) + F.col("row_num") - 1).cast("bigint").alias("id"), *columns))
+    lookup = add_lookups(wh, table, key, rows)
+    wh.write_quarantine(key, typed.where(F.col("reason").isNotNull()))
+    drift = [(file_path, label, "missing") for label in expected - labels] + [
+        (file_path, label, "extra") for label in labels - expected]
+    wh.write_header_check(key, wh.spark.createDataFrame(sorted(drift), HEADER_CHECK_SCHEMA))
+    written = {"load_key": key, "load_name": name, "table_name": table, "month": month, "lookup": lookup,
+               # Ids up to this one are taken from here on, whether written or not.
+               "last_id": first_id + counts["last_row"] - 1, "file_path": file_path,
+               **{c: getattr(outcome, c) for c in COUNTS}}
+    wh.record(_ledger_entries(wh, file_landed, processed_at).withColumns(
+        {column: F.lit(value) for column, value in written.items() if value is not None}))
     return outcome
 
 
-def register_lookups(wh: Warehouse, table: str, staged: DataFrame) -> None:
-    """Append the batch's unseen professions or product types to the lookup lists.
+def add_lookups(wh: Warehouse, table: str, load_key: str, rows: DataFrame) -> str | None:
+    """Write the unseen professions or product types of a load; the list's name if there are any.
 
     A cheap emptiness check comes first; numbering new values only runs when
-    the batch brings some.
+    the rows bring some.
     """
-    if table == "positions":
-        if lookups.unseen_professions(wh.table("professions"), staged).isEmpty():
-            return
-        new = lookups.new_professions(wh.table("professions"), staged)
-        wh.append_lookup("professions", wh.stage("new_professions", new))
-    elif table in ("fixed_income_orders", "equity_orders"):
-        fi = staged if table == "fixed_income_orders" else None
-        eq = staged if table == "equity_orders" else None
-        if lookups.unseen_asset_types(wh.table("asset_types"), fi, eq).isEmpty():
-            return
-        new = lookups.new_asset_types(wh.table("asset_types"), fi, eq)
-        wh.append_lookup("asset_types", wh.stage("new_asset_types", new))
-
-
-def record_files(wh: Warehouse, loaded_landed: DataFrame, processed_at: datetime | None = None
-                 ) -> None:
-    """Append ledger entries for landed files that were loaded."""
-    loaded = files.discover_reports(loaded_landed).select("file_name", "report", "modified_at")
-    entries = files.ledger_records(wh.ledger_log(), loaded, processed_at)
-    wh.append_ledger(wh.stage("ledger_entries", entries))
+    name = LOOKUPS.get(table)
+    if name is None:
+        return None
+    known = wh.table(name)
+    if name == "professions":
+        unseen, number = lookups.unseen_professions, lookups.new_professions
+        new = (known, rows)
+    else:
+        unseen, number = lookups.unseen_asset_types, lookups.new_asset_types
+        new = (known, *((rows, None) if table == "fixed_income_orders" else (None, rows)))
+    if unseen(*new).isEmpty():
+        return None
+    wh.write_lookup(name, load_key, number(*new))
+    return name
+
+
+def _ledger_entries(wh: Warehouse, landed: DataFrame, processed_at: datetime | None) -> DataFrame:
+    loaded = files.discover_reports(landed).select("file_name", "report", "modified_at")
+    return files.ledger_records(wh.ledger_log(), loaded, processed_at)
+
+
+def record_files(wh: Warehouse, loaded_landed: DataFrame, processed_at: datetime | None = None) -> None:
+    """Append ledger entries for landed files that were loaded elsewhere."""
+    wh.record(wh.stage("ledger_entries", _ledger_entries(wh, loaded_landed, processed_at)))
 
 
 def ingest_new_reports(wh: Warehouse, landed: DataFrame, report_rows: DataFrame,
@@ -160,8 +161,7 @@ def ingest_new_reports(wh: Warehouse, landed: DataFrame, report_rows: DataFrame,
     Actions: ``not_newest``, ``unchanged`` (ledger time within one second),
     ``loaded_date`` (an unseen snapshot whose data date is already stored;
     ``force`` loads it anyway), ``failed`` or ``loaded``. Running again right
-    after a run loads nothing. A file whose load stopped halfway is loaded again
-    before any other rule applies.
+    after a run loads nothing.
     """
     discovered = files.discover_reports(landed)
     log = wh.ledger_log()
@@ -180,13 +180,9 @@ def ingest_new_reports(wh: Warehouse, landed: DataFrame, report_rows: DataFrame,
                  .join(changed, "file_path", "left")
                  .join(skipped, "file_path", "left")
                  .orderBy("modified_at", "file_path").collect())
-    interrupted = {r[0] for r in wh.unfinished_loads().select("file_path").collect()}
     results = []
     for d in decisions:
-        if d["file_path"] in interrupted:
-            outcome = load_file(wh, landed, report_rows, d["report"], d["file_path"], processed_at)
-            results.append((d["file_path"], d["report"], outcome.status, outcome.rows_inserted))
-        elif not d["is_newest"]:
+        if not d["is_newest"]:
             results.append((d["file_path"], d["report"], "not_newest", 0))
         elif not d["should_load"]:
             results.append((d["file_path"], d["report"], "unchanged", 0))
@@ -206,18 +202,53 @@ def backfill_reports(wh: Warehouse, landed: DataFrame, report_rows: DataFrame,
                        .select("file_path", month_start(F.col("data_date")).alias("target_month")))
     order_months = cleaning.order_file_dates(landed, report_rows).select(
         "file_path", F.col("reference_month").alias("target_month"))
-    months = snapshot_months.where(F.col("target_month").isNotNull()).join(
-        order_months.select("file_path"), "file_path", "left_anti").unionByName(order_months)
+    # The date in an order file's name does not count, only its orders do.
+    months = snapshot_months.join(discovered.where(F.col("report").isin(*files.SNAPSHOT_REPORTS)).select("file_path"),
+                                  "file_path").unionByName(order_months)
     targets = discovered.join(months, "file_path").where(F.col("target_month").isNotNull())
     chosen = (files.latest_file(targets, by=("report", "target_month"))
               .orderBy("target_month", "report").collect())
     results = []
     for c in chosen:
         outcome = load_file(wh, landed, report_rows, c["report"], c["file_path"], processed_at)
-        results.append((c["report"], c["target_month"], c["file_path"], outcome.rows_inserted))
+        if outcome.status == "loaded":
+            results.append((c["report"], c["target_month"], c["file_path"], outcome.rows_inserted))
     return wh.spark.createDataFrame(results, BACKFILL_SCHEMA)
 
 
+def load_backlog(wh: Warehouse, landed: DataFrame, report_rows: DataFrame) -> None:
+    """Load every landed report in the order of modification, as if each were the newest when its turn comes.
+
+    Files that the log holds with the same modification time are passed over, so
+    a repeated or continued run loads only what is left.
+    """
+    done = {(r[0], r[1]) for r in wh.loads().select("file_path", "ultima_modificacao").collect()}
+    for d in files.discover_reports(landed).orderBy("modified_at", "file_path").collect():
+        if (d["file_path"], d["modified_at"]) not in done:
+            load_file(wh, landed, report_rows, d["report"], d["file_path"])
+
+
+def month_versions(wh: Warehouse) -> DataFrame:
+    """Every version of every month, with its rows and amount; version 0 is the month before any load."""
+    entries = wh.loads().where("load_key is not null").select(
+        "table_name", "month", F.row_number().over(Window.partitionBy("table_name", "month").orderBy("load_seq")).alias("version"),
+        "file_path", "load_key")
+    stored = exports.table_months({name: wh.base(name) for name in FACT_DATE_COLUMNS})
+    parts = []
+    for name in FACT_DATE_COLUMNS:
+        keys = [row["load_key"] for row in wh.versions(name)]
+        amount = zero_if_null(F.col(FACT_AMOUNT_COLUMNS[name]))
+        parts.append(wh.version_rows(name, keys).groupBy(F.col("load").alias("load_key")).agg(
+            F.count("*").alias("rows"), F.sum(amount).alias("amount")))
+    loaded = entries.join(reduce(DataFrame.unionByName, parts), "load_key", "left").select(
+        "table_name", "month", "version", "file_path", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(38,4)").alias("amount"))
+    versions = stored.select("table_name", "month", F.lit(0).alias("version"), F.lit(None).cast("string").alias("file_path"),
+                             "rows", "amount").unionByName(loaded)
+    newest = F.max("version").over(Window.partitionBy("table_name", "month"))
+    return versions.withColumn("current", F.col("version") == newest)
+
+
 def restatement_changes(positions: DataFrame, landed: DataFrame, report_rows: DataFrame
                         ) -> DataFrame:
     """Per client: how the newest position report would change its stored month.

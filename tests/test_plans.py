@@ -50,10 +50,13 @@ def test_replacing_a_month_writes_no_other_month(spark):
     month = date(2024, 12, 1)
     december = wh.fact_with_month("positions", [month])
     assert december.count() == wh.table("positions").where("trunc(data_posicao, 'month') = '2024-12-01'").count() > 0
-    wh.replace_month("positions", month, wh.stage("positions", december))
-    assert [f for f in os.listdir(f"{root}/tables/positions") if f.startswith("month=")] == ["month=2024-12-01"]
+    wh.write_version("positions", "x", wh.stage("positions", december))
+    assert plan_text(wh.fact_with_month("positions", [month])).count("FileScan") == 1  # not current yet
+    wh.record(spark.createDataFrame([(1, "x", "positions", month)], "load_seq long, load_key string, table_name string, month date"))
+    assert [f for f in os.listdir(f"{root}/versions/positions") if f.startswith("load=")] == ["load=x"]
     assert rows_of(wh.table("positions").collect()) == before
-    assert "PartitionFilters: [isnotnull(month" in plan_text(wh.fact_with_month("positions", [month]))
+    november = plan_text(wh.fact_with_month("positions", [date(2024, 11, 1)]))
+    assert "versions/positions" not in november and "GreaterThanOrEqual(data_posicao,2024-11-01" in november
 
 
 def test_chart_jobs_and_reconciliation_read_facts_once(spark):
