@@ -48,6 +48,15 @@ def with_text_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"_text_key": F.xxhash64("doc_id", "text"), "_text_key2": F.hash("text", "doc_id")})
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each row as one struct ``document`` beside its text keys, so that no name in the input can clash.
+
+    ``select("document.*")`` gives the row back, whatever its columns are called.
+    """
+    return docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("_text_key"),
+                       F.hash("text", "doc_id").alias("_text_key2"))
+
+
 def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand documents to Python workers in smaller batches, unless the session has its own setting.
 

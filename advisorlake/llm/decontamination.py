@@ -15,9 +15,9 @@ bound follows from the similarity and loses nothing.
 Words are runs of letters and digits in lower case, so punctuation, case and
 line breaks do not hide an item. Everything runs as DataFrame expressions.
 
-Defined results for odd input: NULL or short texts match nothing; items of
-fewer than five words have no shingle and are not searched, as they are
-ordinary language; equal items are reported each; repeated document rows give
+Defined results for odd input: NULL and blank texts match nothing; an item of
+fewer than five words is one shingle and found in documents that consist of
+exactly its words, as elsewhere it is ordinary language; equal items are reported each; repeated document rows give
 one result; empty tables give an empty result. Other columns are ignored.
 """
 
@@ -30,7 +30,7 @@ from math import floor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorlake.llm.common import materialize, read_stored, small_side, with_text_key
+from advisorlake.llm.common import materialize, packed, read_stored, small_side, with_text_key
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -46,10 +46,10 @@ def _bound(value: Column, use) -> Column:
 
 
 def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
-    """Hashes of all shingles of a text in order."""
+    """Hashes of all shingles of a text in order; fewer words make one shingle."""
     hashed = F.transform(F.array_remove(F.split(F.lower(text), SEPARATORS), ""), lambda w: F.xxhash64(w))
     return _bound(hashed, lambda h: F.transform(
-        F.slice(h, F.lit(1), F.greatest(F.size(h) - (words - 1), F.lit(0))),
+        F.slice(h, F.lit(1), F.greatest(F.size(h) - (words - 1), F.least(F.size(h), F.lit(1)))),
         lambda first, i: F.xxhash64(first, *[F.get(h, i + n) for n in range(1, words)])))
 
 
@@ -93,7 +93,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     keys of :func:`with_text_key`.
     """
     items = materialize(
-        benchmark.select("item_id", shingles(F.col("text")).alias("item_grams"))
+        benchmark.select("item_id", shingles(F.col("text")).alias("item_grams"),
+                         F.size(F.array_remove(F.split(F.lower("text"), SEPARATORS), "")).alias("item_words"))
         .where(F.size("item_grams") > 0)
         .withColumns({"length": F.size("item_grams"), "item_print": fingerprint(F.col("item_grams"))}), "items")
     known = materialize(items.select(F.explode("item_grams").alias("gram"), "length").groupBy("gram")
@@ -135,19 +136,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
              .where(F.col("bits") <= radius)
              .select("_text_key", "_text_key2", "length", "word_start", "item_id", "bits").distinct())
     return (pairs.join(printed, ["_text_key", "_text_key2", "length", "word_start"])
-            .join(small_side(items.select("item_id", "length", "item_grams"), "item_grams"), ["item_id", "length"])
+            .join(small_side(items.select("item_id", "length", "item_words", "item_grams"), "item_grams"), ["item_id", "length"])
             .withColumn("similarity", weighted_similarity(F.col("grams"), F.col("item_grams")))
             .where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "_text_key", "_text_key2", "item_id", "length")
+            .groupBy("doc_id", "_text_key", "_text_key2", "item_id", "length", "item_words")
             .agg(F.max(F.struct("similarity", (-F.col("word_start")).alias("from"), "bits", F.size("grams").alias("size"))).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.from")).alias("word_start"),
-                    (F.col("best.size") + SHINGLE_WORDS - 1).alias("words"), "best.similarity", "best.bits", "_text_key", "_text_key2"))
+                    F.when(F.col("item_words") < SHINGLE_WORDS, F.col("item_words"))
+                    .otherwise(F.col("best.size") + SHINGLE_WORDS - 1).alias("words"), "best.similarity", "best.bits", "_text_key", "_text_key2"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with their columns."""
     leaking = materialize(benchmark_leaks(docs, benchmark).select("_text_key", "_text_key2").distinct(), "leaking")
-    return with_text_key(docs).join(small_side(leaking), ["_text_key", "_text_key2"], "left_anti").select(*docs.columns)
+    return packed(docs).join(small_side(leaking), ["_text_key", "_text_key2"], "left_anti").select("document.*")
 
 
 def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

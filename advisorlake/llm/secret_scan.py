@@ -33,7 +33,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorlake.llm.common import materialize, read_stored, small_side, with_text_key
+from advisorlake.llm.common import materialize, packed, read_stored, small_side, with_text_key
 
 CREDENTIAL_WORDS = frozenset("token secret password passwd pwd key apikey auth authorization bearer credential "
                              "credentials access private login".split())
@@ -206,11 +206,13 @@ def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, pat
     spans = materialize(find_secrets(docs, forest, path_col).groupBy("_text_key", "_text_key2")
                         .agg(F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("_spans")), "secrets")
     # From the last finding to the first, so that earlier positions stay valid.
-    clean = F.aggregate("_spans", F.col("text"), lambda text, span: F.concat(
+    text = F.col("document.text")
+    clean = F.aggregate("_spans", text, lambda text, span: F.concat(
         F.substring(text, F.lit(1), span["start"]), F.lit(REPLACEMENT),
         F.substring(text, span["start"] + span["length"] + 1, F.length(text))))
-    return (with_text_key(docs).join(small_side(spans, "_spans"), ["_text_key", "_text_key2"], "left")
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns))
+    redacted = F.when(F.col("_spans").isNull(), text).otherwise(clean)
+    return (packed(docs).join(small_side(spans, "_spans"), ["_text_key", "_text_key2"], "left")
+            .select(F.col("document").withField("text", redacted).alias("document")).select("document.*"))
 
 
 def run_secrets(spark: SparkSession, folder: str) -> DataFrame:

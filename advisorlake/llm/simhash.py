@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorlake.llm.common import materialize, read_stored, with_text_key
+from advisorlake.llm.common import materialize, packed, read_stored, with_text_key
 from advisorlake.llm.components import connected_components
 
 SEED = 42
@@ -133,8 +133,8 @@ def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     """The document with the smallest identifier of every group, with its columns."""
     _, groups = _groups(docs, words, max_bits)
     stays = groups.select("stays._text_key", "stays._text_key2").distinct()
-    return (with_text_key(docs).join(stays, ["_text_key", "_text_key2"], "left_semi")
-            .dropDuplicates(["_text_key", "_text_key2"]).select(*docs.columns))
+    return (packed(docs).join(stays, ["_text_key", "_text_key2"], "left_semi")
+            .dropDuplicates(["_text_key", "_text_key2"]).select("document.*"))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ def plain_leaks(docs, items):
     """(doc_id, item_id) pairs with a window of similarity 0.8 or more, comparing every window."""
     def grams(text):
         words = re.findall(r"[^\W_]+", (text or "").lower())
-        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        return [tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))]
 
     wanted = {i: (grams(t), Counter(grams(t))) for i, t in items}
     where = {}
@@ -76,3 +76,11 @@ def test_documents_shorter_than_an_item(spark):
     assert {(r.doc_id, r.item_id) for r in got} == want
     assert {r.doc_id: (r.word_start, r.words, round(r.similarity, 3)) for r in got}[1] == (0, 23, 0.905)
     assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {3, 5}
+
+
+def test_short_items_are_found_as_whole_documents(spark):
+    items = spark.createDataFrame([(i, " ".join("capital of france paris".split()[:i])) for i in range(5)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Capital of France: Paris!"), (2, "the capital of france paris"), (3, "CAPITAL"), (4, "")],
+                                 "doc_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.word_start, r.words) for r in decontamination.benchmark_leaks(docs, items).collect())
+    assert got == [(1, 4, 0, 4), (3, 1, 0, 1)]
