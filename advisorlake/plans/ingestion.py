@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from advisorlake.operators import cleaning, files, lookups
 from advisorlake.plans import loading
+from advisorlake.plans.figures import AdvisorFigures
+from advisorlake.plans.warehouse import Warehouse
 from advisorlake.schemas import REPORTS
-from advisorlake.session import store_once
+from advisorlake.session import new_run_dir, store_once
 from advisorlake.sources.tables import TableFolder
 
 # Processing time of a recorded batch unless the caller names one; fixed, so that reruns agree.
@@ -141,6 +143,23 @@ def run_load_equity_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _load_newest(spark, folder, "ordens_rv")
 
 
+def load_newest_with_figures(spark: SparkSession, folder: str) -> tuple[Warehouse, AdvisorFigures]:
+    """Store the advisor figures, load the newest file of each report, and bring the figures up to date."""
+    t = TableFolder(spark, folder)
+    wh = loading.seeded_warehouse(spark, folder, "advisor_figures")
+    figures = AdvisorFigures.create(wh, new_run_dir(spark, "stored_figures"))
+    for report, path in run_latest_file(spark, folder).select("report", "file_path").orderBy("report").collect():
+        if report in REPORTS:
+            loading.load_file(wh, t.landed_files, t.report_rows, report, path)
+    figures.refresh()
+    return wh, figures
+
+
+def run_refreshed_advisor_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored advisor figures after the newest reports, with only the replaced months computed again."""
+    return load_newest_with_figures(spark, folder)[1].table()
+
+
 def run_ingest_new_reports(spark: SparkSession, folder: str) -> DataFrame:
     """One ingestion run over the landing folder: action per discovered file."""
     t = TableFolder(spark, folder)
