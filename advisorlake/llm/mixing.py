@@ -36,7 +36,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from advisorlake.llm.common import materialize, read_stored, word_count
+from advisorlake.llm.common import materialize, read_stored, small_side, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 CAP = 3.0
@@ -172,6 +172,12 @@ def _settle_large(large: DataFrame) -> DataFrame:
                     F.arrays_zip("docs", F.col("settled.extra").alias("extra")).alias("docs")))
 
 
+def _word_sizes(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``doc_id``, ``cell`` (the document's values in some columns) and ``size`` in words; reads the texts once."""
+    return materialize(docs.select("doc_id", F.struct(*[F.col(name) for name in columns]).alias("cell"),
+                                   word_count(F.col("text")).alias("size")), "mix-sizes")
+
+
 def mix_to_targets(docs: DataFrame, targets: dict[str, DataFrame], cap: float = CAP) -> DataFrame:
     """Copies of each document that bring every value with a target near it.
 
@@ -181,14 +187,21 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, DataFrame], cap: float =
     and ``taken`` (words taken, copies counted). No document is taken more than
     ``cap`` times; where targets would need that, they are missed.
     """
-    sizes = materialize(docs.select("doc_id", F.struct(*[F.col(name) for name in targets]).alias("cell"),
-                                    word_count(F.col("text")).alias("size")), "mix-sizes")
+    return _copies(_word_sizes(docs, list(targets)), targets, cap)
+
+
+def _copies(sizes: DataFrame, targets: dict[str, DataFrame], cap: float) -> DataFrame:
+    """The mix of documents whose words are counted.
+
+    Tables with one row per cell are broadcast while they are small, so that a
+    cell with a third of all documents stays spread over all tasks.
+    """
     rated = (balanced_rates(sizes.groupBy("cell").agg(F.sum("size").alias("words")), targets)
              .withColumn("rate", F.least("rate", F.lit(float(cap))))
              .withColumn("whole", F.floor(F.col("rate") + 1e-6))
              .withColumn("part", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0))))
     cells = materialize(rated, "mix-rates")
-    known = sizes.join(cells, "cell").withColumn("order", F.xxhash64("doc_id", "size"))
+    known = sizes.join(small_side(cells), "cell").withColumn("order", F.xxhash64("doc_id", "size"))
     is_large = F.col("size") * LARGE_PART > F.col("words")
     settled = materialize(_settle_large(known.where(is_large)), "mix-large")
     large = (settled.select("cell", F.explode("docs").alias("doc"))
@@ -206,7 +219,7 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, DataFrame], cap: float =
                  F.first("want").alias("want"),
                  F.min(F.when(F.col("until") >= F.col("want"), F.col("bucket"))).alias("edge"),
                  F.max(F.when(F.col("until") < F.col("want"), F.col("until"))).alias("before")))
-    placed = small.join(edges, "cell", "left")
+    placed = small.join(small_side(materialize(edges, "mix-edges")), "cell", "left")
     columns = ["cell", "doc_id", "size", "order", "extra"]
     outside = placed.where(~F.col("bucket").eqNullSafe(F.col("edge"))).withColumn(
         "extra", F.col("edge").isNull() | (F.col("bucket") < F.col("edge")))
@@ -217,7 +230,7 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, DataFrame], cap: float =
     extras = reduce(DataFrame.unionByName, [part.select(*columns) for part in (large, outside, at_edge)])
 
     copies = F.least(F.col("whole") + F.col("extra").cast("int"), F.lit(int(cap)))
-    return (extras.join(cells.select("cell", "rate", "whole"), "cell")
+    return (extras.join(small_side(cells.select("cell", "rate", "whole")), "cell")
             .withColumn("copies", copies.cast("int"))
             .select("doc_id", "cell", "size", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
@@ -229,11 +242,12 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, cap: fl
     ``source``, ``size`` (words), ``source_size``, ``target``, ``rate``,
     ``copies`` and ``taken`` (words taken, copies counted).
     """
-    totals = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
+    sizes = _word_sizes(docs, ["source"])
+    totals = sizes.groupBy("cell.source").agg(F.sum("size").alias("source_size"))
     targets = materialize(source_targets(totals, weights, cap), "mix-sources")
-    mixed = mix_to_targets(docs, {"source": targets}, cap)
+    mixed = _copies(sizes, {"source": targets}, cap)
     of = targets.select(F.col("source").alias("of"), "source_size", "target")
-    return (mixed.join(of, F.col("cell.source").eqNullSafe(F.col("of")))
+    return (mixed.join(small_side(of), F.col("cell.source").eqNullSafe(F.col("of")))
             .select("doc_id", "cell.source", "size", "source_size", "target", "rate", "copies", "taken"))
 
 
