@@ -89,7 +89,7 @@ def small_side(df: DataFrame, lists: str | None = None, most: int = 1_000_000) -
 
     The size is its row count, or the number of elements in the array column
     ``lists``; at the limit it is a few tens of megabytes. Beyond that it joins
-    by shuffle, so nothing that grows is broadcast.
+    by shuffle, so nothing that grows is broadcast, however well its files compress.
     """
     size = df.agg(F.coalesce(F.sum(F.size(lists)) if lists else F.count("*"), F.lit(0))).first()[0]
-    return F.broadcast(df) if size <= most else df
+    return F.broadcast(df) if size <= most else df.hint("merge")

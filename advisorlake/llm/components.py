@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advisorlake.llm.common import materialize
+from advisorlake.llm.common import materialize, small_side
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy(F.col("a").alias("from")).agg(F.min("b").alias("to"))
         smallest = materialize(smallest.select("from", F.least("from", "to").alias("to")), "pointers")
-        twice = (smallest.alias("p").join(smallest.alias("q"), F.col("p.to") == F.col("q.from"))
+        twice = (smallest.alias("p").join(small_side(smallest).alias("q"), F.col("p.to") == F.col("q.from"))
                  .select("p.from", "q.to"))
-        pointers = materialize(twice, "pointers")
+        pointers = small_side(materialize(twice, "pointers"))
         labels = materialize(
             labels.join(pointers, labels["component"] == pointers["from"], "left")
             .select("node", F.coalesce("to", "component").alias("component")), "labels")
