@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisorlake.llm.common import materialize, packed, read_stored, with_text_key
+from advisorlake.llm.common import materialize, packed, read_stored, small_side, with_text_key
 from advisorlake.llm.components import connected_components
 
 SEED = 42
@@ -105,7 +105,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     right = prints.select(value.alias("b"), F.explode(F.array(*probes)).alias("_text_key"))
     a, b = F.col("a"), F.col("b")
     chained = reduce(lambda other, i: F.when(F.col("start") == i, chain(i, a, b)).otherwise(other), range(ring), F.lit(False))
-    return (left.join(right, "_text_key").where((a < b) & chained)
+    # Both sides hold many rows per fingerprint, which Spark's size estimate of exploded arrays leaves out.
+    return (left.join(right.hint("merge"), "_text_key").where((a < b) & chained)
             .where(F.bit_count(a.bitwiseXOR(b)) <= max_bits).select("a", "b"))
 
 
@@ -117,7 +118,7 @@ def _groups(docs: DataFrame, words: int, max_bits: int) -> tuple[DataFrame, Data
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_key", "_text_key2")
     prints = materialize(marked.groupBy("print").agg(F.min(order).alias("first")), "prints")
     groups = connected_components(similar_fingerprints(prints.select("print"), max_bits))
-    named = prints.join(groups, prints["print"] == groups["node"], "left").select(
+    named = prints.join(small_side(groups), prints["print"] == groups["node"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
     return marked, named.join(named.groupBy("component").agg(F.min("first").alias("stays")), "component")
 

@@ -6,8 +6,10 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from advisorlake.llm import simhash
+from advisorlake.llm.common import materialize
 from advisorlake.llm.components import connected_components
 from tests.conftest import data_dir
 
@@ -61,6 +63,13 @@ def test_no_pair_within_the_radius_is_lost(spark, bits):
     assert {tuple(r) for r in simhash.similar_fingerprints(df, bits).distinct().collect()} == want
 
 
+def test_exploded_sides_are_not_broadcast(spark, capsys):
+    prints = materialize(spark.range(1000).select(F.xxhash64("id").alias("print")), "prints")
+    simhash.similar_fingerprints(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100)] + [(500, 400), (500, 500), (600, 600)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
