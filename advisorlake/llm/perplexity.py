@@ -17,9 +17,8 @@ occurs once per document. A Bloom filter of fixed size over that table first dro
 words and pairs that it cannot hold, and which would add nothing. As the table
 grows, the filter lets more of them through; the result stays the same.
 
-The model is fitted to at most ``LEARNED`` trusted documents of each language.
-Everything else covers all documents: every one is scored as a whole, and the
-ranges below come from all trusted ones.
+The model counts every trusted document but those withheld for the ranges below,
+every document is scored as a whole, and the ranges come from all trusted ones.
 
 Each language has its own range of accepted perplexities. It starts at the
 ``QUANTILE`` of its trusted documents; repetition lies below. It ends at the
@@ -41,11 +40,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advisorlake.llm.characters import CODE_POINTS, chunks, letters
-from advisorlake.llm.common import materialize, read_stored, small_side
+from advisorlake.llm.common import materialize, read_stored, small_side, small_text_batches
 
 ORDER = 4
 SYMBOLS = 40
@@ -54,8 +53,6 @@ QUANTILE = 0.005
 GAP = " " * (ORDER - 1)
 WORD_GAPS = "[\\t-\\r \\u00a0]+"
 BASE = np.uint64(0x9E3779B97F4A7C15)
-# Trusted documents of each language that the model is fitted to, at most.
-LEARNED = 2_000
 # Bits of the Bloom filter over the table of gains (16 MB), and the parts of a hash that set them.
 FILTER_BITS = 1 << 27
 FILTER_SHIFTS = (0, 32)
@@ -114,23 +111,28 @@ def _pairs(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _pair_hash(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    value = (before.view(np.uint64) * BASE ^ (before.view(np.uint64) >> np.uint64(31))) + after.view(np.uint64)
-    value = (value ^ (value >> np.uint64(32))) * BASE
-    return (value ^ (value >> np.uint64(29))).view(np.int64)
+    """A hash of two words' hashes, which are well mixed; :func:`_pair_hash_of` agrees."""
+    before, after = before.view(np.uint64), after.view(np.uint64)
+    left, right = ((value << np.uint64(turn)) | (value >> np.uint64(64 - turn)) for value, turn in ((before, 13), (after, 37)))
+    return (left ^ right).view(np.int64)
+
+
+def _pair_hash_of(before: str, after: str) -> Column:
+    left, right = (F.shiftleft(name, turn).bitwiseOR(F.shiftrightunsigned(name, 64 - turn)) for name, turn in ((before, 13), (after, 37)))
+    return left.bitwiseXOR(right)
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """Hashes of the words ``before`` and ``after``, their pair's hash and its ``count`` over the one column ``text``."""
+    """Hashes of the words ``before`` and ``after`` and their pair's ``count`` over the one column ``text``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, starts, codes in chunks(batch["text"], GAP):
                 place, words = _words(codes)
                 before, after, _ = _pairs(words, np.searchsorted(starts, place, side="right") - 1)
-                pair, at, times = np.unique(_pair_hash(before, after), return_index=True, return_counts=True)
-                yield pd.DataFrame({"before": before[at], "after": after[at], "pair": pair, "count": times})
+                _, at, times = np.unique(_pair_hash(before, after), return_index=True, return_counts=True)
+                yield pd.DataFrame({"before": before[at], "after": after[at], "count": times})
 
-    return (texts.mapInPandas(count, "before long, after long, pair long, count long")
-            .groupBy("pair").agg(F.first("before").alias("before"), F.first("after").alias("after"), F.sum("count").alias("count")))
+    return texts.mapInPandas(count, "before long, after long, count long").groupBy("before", "after").agg(F.sum("count").alias("count"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -216,10 +218,14 @@ def _gain(odds: Column) -> Column:
 def bloom_filter(hashes: DataFrame) -> np.ndarray:
     """A filter of ``FILTER_BITS`` bits over the one column ``hash``, for :func:`may_hold`."""
     bit = F.explode(F.array(*[F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) for shift in FILTER_SHIFTS]))
-    octets = hashes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 3).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1, int(bit & 7))")).alias("bits")).toArrow()
+    # Buckets and positions count from 1.
+    place = F.col("bit") + 1
+    parts = hashes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = np.zeros(FILTER_BITS // 8, np.uint8)
-    found[octets["at"].to_numpy()] = octets["bits"].to_numpy()
+    for part in parts.toLocalIterator():
+        octets = np.frombuffer(part["bits"], np.uint8)
+        found[(part["bucket"] - 1) * len(octets):][:len(octets)] = octets
     return found
 
 
@@ -268,15 +274,15 @@ def train(texts: DataFrame) -> TextModel:
     odds = F.log(F.col("count") - pair_discount) - F.log("left") - F.col("chance")
     of_pairs = (pairs.join(small_side(known.select(F.col("word").alias("after"), "chance")), "after")
                 .join(small_side(known.select(F.col("word").alias("before"), "left")), "before")
-                .select(F.col("pair").alias("hash"), "count", _gain(odds).alias("gain")))
-    of_words = known.where("count IS NOT NULL").select(F.col("word").alias("hash"), "count", (F.col("gain") + F.col("back_off")).alias("gain"))
+                .select(_pair_hash_of("before", "after").alias("hash"), "count", _gain(odds).cast("float").alias("gain")))
+    of_words = known.where("count IS NOT NULL").select(F.col("word").alias("hash"), "count", (F.col("gain") + F.col("back_off")).cast("float").alias("gain"))
     gains = materialize(of_words.unionByName(of_pairs), "gains")
     # Levels of counts, so few that the driver can hold them.
     levels = gains.groupBy(F.floor(16 * F.log2("count"))).agg(
         F.min("count").alias("least"), F.count("*").alias("entries")).orderBy(F.desc("least")).collect()
     held = np.cumsum([r["entries"] for r in levels]) <= FREQUENT
     frequent_from = min((r["least"] for r, fits in zip(levels, held, strict=True) if fits), default=1 << 62)
-    frequent = gains.where(F.col("count") >= frequent_from).select("hash", F.col("gain").cast("float")).toArrow()
+    frequent = gains.where(F.col("count") >= frequent_from).select("hash", "gain").toArrow()
     order = np.argsort(hashes := frequent["hash"].to_numpy())
     rare = gains.where(F.col("count") < frequent_from).select("hash", "gain")
     return TextModel(spelling, unseen, border[0] if border else 0.0, hashes[order], frequent["gain"].to_numpy()[order],
@@ -337,28 +343,18 @@ def _withheld() -> Column:
     return F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("withheld")), F.lit(4)) == 0, F.lit(False))
 
 
-def _sample(docs: DataFrame, ids: DataFrame, most: int) -> DataFrame:
-    """Texts of the named documents, at most so many of each language, chosen by a hash of their identifiers."""
-    lot = F.xxhash64("doc_id", F.lit("learned"))
-    named = docs.select("doc_id", "lang", lot.alias("lot")).join(small_side(ids), "doc_id", "left_semi")
-    # One row per language: a share that leaves twice as many as needed, so that the sort stays small.
-    sizes = named.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("size"))
-    drawn = named.join(sizes, F.col("lang").eqNullSafe(F.col("of"))).where(
-        F.pmod("lot", F.lit(1 << 20)) * F.col("size") <= F.lit(2 * most << 20))
-    chosen = (drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "doc_id")))
-              .where(F.col("place") <= most))
-    chosen = materialize(chosen.select("doc_id").distinct(), "learned")
-    return docs.select("doc_id", "text").join(small_side(chosen), "doc_id", "left_semi").select("text")
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of all documents that ``ids`` names."""
+    return docs.select("doc_id", "text").join(small_side(ids.select("doc_id")), "doc_id", "left_semi").select("text")
 
 
-def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, learned: int = LEARNED) -> DataFrame:
+def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, the accepted range and ``keep`` of every document.
 
-    ``trusted`` lists the ``doc_id`` of documents to learn from; the model is
-    fitted to at most ``learned`` of them for each language.
+    ``trusted`` lists the ``doc_id`` of documents to learn from.
     """
     ids = materialize(trusted.select("doc_id", _withheld().alias("withheld")).distinct(), "trusted")
-    model = train(_sample(docs, ids.where(~F.col("withheld")), learned))
+    model = train(_texts_of(docs, ids.where(~F.col("withheld"))))
     scored = materialize(perplexities(docs, model), "perplexity")
 
     def cut(values: Column, at: float) -> Column:
@@ -379,4 +375,5 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTIL
 def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all stored documents, learned from those labelled good and harmless."""
     trusted = read_stored(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    return score_quality(read_stored(spark, folder, "documents"), trusted)
+    with small_text_batches(spark):
+        return score_quality(read_stored(spark, folder, "documents"), trusted)

@@ -89,5 +89,5 @@ def test_shuffled_words_are_more_surprising(spark):
 def test_each_language_gets_its_share_of_the_sample(spark):
     docs = spark.createDataFrame([(i, f"t{i}", "en" if i < 90 else None) for i in range(100)], "doc_id long, text string, lang string")
     ids = docs.where("doc_id % 2 = 0").select("doc_id")
-    got = [int(r.text[1:]) for r in perplexity._sample(docs, ids, 20).collect()]
-    assert len(set(got)) == 25 and sum(i >= 90 for i in got) == 5 and all(i % 2 == 0 for i in got)
+    got = [int(r.text[1:]) for r in perplexity._texts_of(docs, ids).collect()]
+    assert len(got) == len(set(got)) == 50 and sum(i >= 90 for i in got) == 5 and all(i % 2 == 0 for i in got)
