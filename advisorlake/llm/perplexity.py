@@ -34,9 +34,9 @@ without trusted documents nothing is rejected. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advisorlake.llm.characters import CODE_POINTS, chunks, letters
-from advisorlake.llm.common import materialize, read_stored, small_side, small_text_batches
+from advisorlake.llm.common import materialize, read_stored, short_lived_tables, small_side, small_text_batches
 
 ORDER = 4
 SYMBOLS = 40
@@ -56,8 +56,14 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 # Bits of the Bloom filter over the table of gains (16 MB), and the parts of a hash that set them.
 FILTER_BITS = 1 << 27
 FILTER_SHIFTS = (0, 32)
+# Most words whose figures every task holds to compute the gains of pairs.
+COMMON = 1 << 18
+# Turns in which rare words and pairs are looked up; the shuffle files of one turn are there at a time.
+TURNS = 4
 # Stands for a word before the first and after the last one.
 BORDER = 0
+# Writes a result under a name and reads it back.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 @cache
@@ -238,11 +244,34 @@ def may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def train(texts: DataFrame) -> TextModel:
-    """Learn from all rows of the one column ``text``."""
+def _frequent_from(counts: DataFrame, most: int) -> int:
+    """A least ``count`` that at most ``most`` rows reach."""
+    # Levels of counts, so few that the driver can hold them.
+    levels = counts.groupBy(F.floor(16 * F.log2("count"))).agg(
+        F.min("count").alias("least"), F.count("*").alias("entries")).orderBy(F.desc("least")).collect()
+    held = np.cumsum([r["entries"] for r in levels]) <= most
+    return min((r["least"] for r, fits in zip(levels, held, strict=True) if fits), default=1 << 62)
+
+
+def _with_figure(pairs: DataFrame, side: str, known: DataFrame, figure: str, common_from: int) -> DataFrame:
+    """Add the ``figure`` of the word in the column ``side``.
+
+    Nearly all pairs find it among the common words, which reach every task. Only
+    those of other words are shuffled.
+    """
+    figures = known.select(F.col("word").alias(side), figure)
+    common = F.coalesce(F.col("count") >= common_from, F.col("word") == BORDER)
+    joined = pairs.join(F.broadcast(figures.where(common)), side, "left")
+    others = joined.where(F.col(figure).isNull()).drop(figure).join(figures.where(~common).hint("merge"), side)
+    return joined.where(F.col(figure).isNotNull()).unionByName(others)
+
+
+def _gains(texts: DataFrame, store_counts: Store, store: Store) -> tuple[DataFrame, np.ndarray, float, float]:
+    """The stored ``hash``, ``count`` and ``gain`` of all words and pairs, and the model's spelling, unseen and border."""
     spark = texts.sparkSession
-    words = materialize(count_words(texts), "words")
-    pairs = materialize(count_pairs(texts), "pairs")
+    words = store_counts(count_words(texts), "words")
+    # In order, equal words take little space.
+    pairs = store_counts(count_pairs(texts).sortWithinPartitions("before"), "pairs")
     spelling = train_spelling(words.select("word"))
     shared = spark.sparkContext.broadcast(spelling)
 
@@ -257,14 +286,14 @@ def train(texts: DataFrame) -> TextModel:
     # Single words: in how many different words' company they follow, and what their own pairs leave over.
     pair_discount = _discount(pairs, "count")
     followed = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("count").alias("total"), F.sum(pair_discount).alias("left"))
-    preceded = materialize(pairs.groupBy(F.col("after").alias("word")).agg(F.count("*").alias("contexts")), "contexts")
+    preceded = store_counts(pairs.groupBy(F.col("after").alias("word")).agg(F.count("*").alias("contexts")), "contexts")
     discount = _discount(preceded, "contexts")
     sums = preceded.agg(F.sum("contexts").alias("contexts"), F.sum(discount).alias("left")).first()
     unseen = float(np.log(sums["left"] / sums["contexts"])) if sums["contexts"] else 0.0
     spelled = words.select(spell("word").alias("of"), "count").select(F.col("of.hash").alias("word"), "of.spelled", "count")
     counted = F.log((F.col("contexts") - discount) / F.lit(float(sums["contexts"] or 1)))
     gain = _gain(counted - unseen - F.col("spelled"))
-    known = materialize(
+    known = store_counts(
         preceded.join(followed, "word").join(spelled, "word", "left")
         .select("word", "count", "left", F.log(F.col("left") / F.col("total")).alias("back_off"), gain.alias("gain"),
                 # A border has no spelling.
@@ -272,21 +301,28 @@ def train(texts: DataFrame) -> TextModel:
     border = known.where(F.col("word") == BORDER).select(F.col("chance") + F.col("back_off")).first()
 
     odds = F.log(F.col("count") - pair_discount) - F.log("left") - F.col("chance")
-    of_pairs = (pairs.join(small_side(known.select(F.col("word").alias("after"), "chance")), "after")
-                .join(small_side(known.select(F.col("word").alias("before"), "left")), "before")
+    common_from = _frequent_from(known.where("count IS NOT NULL"), COMMON)
+    of_pairs = (_with_figure(_with_figure(pairs, "after", known, "chance", common_from), "before", known, "left", common_from)
                 .select(_pair_hash_of("before", "after").alias("hash"), "count", _gain(odds).cast("float").alias("gain")))
     of_words = known.where("count IS NOT NULL").select(F.col("word").alias("hash"), "count", (F.col("gain") + F.col("back_off")).cast("float").alias("gain"))
-    gains = materialize(of_words.unionByName(of_pairs), "gains")
-    # Levels of counts, so few that the driver can hold them.
-    levels = gains.groupBy(F.floor(16 * F.log2("count"))).agg(
-        F.min("count").alias("least"), F.count("*").alias("entries")).orderBy(F.desc("least")).collect()
-    held = np.cumsum([r["entries"] for r in levels]) <= FREQUENT
-    frequent_from = min((r["least"] for r, fits in zip(levels, held, strict=True) if fits), default=1 << 62)
-    frequent = gains.where(F.col("count") >= frequent_from).select("hash", "gain").toArrow()
-    order = np.argsort(hashes := frequent["hash"].to_numpy())
+    gains = store(of_words.unionByName(of_pairs), "gains")
+    return gains, spelling, unseen, border[0] if border else 0.0
+
+
+def _in_order(gains: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and gains by hash. Spark sorts them, which spares the driver copies."""
+    found = gains.select("hash", "gain").orderBy("hash").toArrow()
+    return found["hash"].to_numpy(), found["gain"].to_numpy()
+
+
+def train(texts: DataFrame, store: Store = materialize) -> TextModel:
+    """Learn from all rows of the one column ``text``; ``store`` keeps the table of gains."""
+    with short_lived_tables(texts.sparkSession) as store_counts:
+        gains, spelling, unseen, border = _gains(texts, store_counts, store)
+    frequent_from = _frequent_from(gains, FREQUENT)
+    hashes, values = _in_order(gains.where(F.col("count") >= frequent_from))
     rare = gains.where(F.col("count") < frequent_from).select("hash", "gain")
-    return TextModel(spelling, unseen, border[0] if border else 0.0, hashes[order], frequent["gain"].to_numpy()[order],
-                     bloom_filter(rare.select("hash")), rare)
+    return TextModel(spelling, unseen, border, hashes, values, bloom_filter(rare.select("hash")), rare)
 
 
 def _look_up(text: Column, model: TextModel, spark: SparkSession) -> Column:
@@ -326,13 +362,18 @@ def _look_up(text: Column, model: TextModel, spark: SparkSession) -> Column:
     return look_up(text)
 
 
-def perplexities(docs: DataFrame, model: TextModel) -> DataFrame:
+def perplexities(docs: DataFrame, model: TextModel, store: Store = materialize) -> DataFrame:
     """``doc_id``, ``lang`` and ``perplexity`` per character of whole texts; NULL where there is none."""
-    found = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", _look_up(
+    found = store(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", _look_up(
         F.col("text"), model, docs.sparkSession).alias("found")).select("row", "doc_id", "lang", "found.*"), "spelled")
-    added = (found.select("row", F.explode(F.arrays_zip("hashes", "times")).alias("rare"))
-             .select("row", F.col("rare.hashes").alias("hash"), "rare.times").join(model.gains, "hash")
-             .groupBy("row").agg(F.sum(F.col("gain") * F.col("times")).alias("added")))
+    rare = (found.select("row", F.explode(F.arrays_zip("hashes", "times")).alias("rare"))
+            .select("row", F.col("rare.hashes").alias("hash"), "rare.times"))
+    turns = []
+    for turn in range(TURNS):
+        mine = F.pmod("hash", F.lit(TURNS)) == turn
+        turns.append(store(rare.where(mine).join(model.gains.where(mine), "hash")
+                           .groupBy("row").agg(F.sum(F.col("gain") * F.col("times")).alias("added")), "added"))
+    added = reduce(DataFrame.unionByName, turns).groupBy("row").agg(F.sum("added").alias("added"))
     chance = F.col("chance") + F.coalesce("added", F.lit(0.0))
     return found.drop("hashes", "times").join(added, "row", "left").select(
         "doc_id", "lang", F.when(F.col("symbols") > 0, F.round(F.exp(-chance / F.col("symbols")), 6)).alias("perplexity"))
@@ -354,8 +395,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTIL
     ``trusted`` lists the ``doc_id`` of documents to learn from.
     """
     ids = materialize(trusted.select("doc_id", _withheld().alias("withheld")).distinct(), "trusted")
-    model = train(_texts_of(docs, ids.where(~F.col("withheld"))))
-    scored = materialize(perplexities(docs, model), "perplexity")
+    with short_lived_tables(docs.sparkSession) as store:
+        model = train(_texts_of(docs, ids.where(~F.col("withheld"))), store)
+        scored = materialize(perplexities(docs, model, store), "perplexity")
 
     def cut(values: Column, at: float) -> Column:
         return F.percentile_approx(values, F.lit(at), 10_000)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from collections import Counter
 from itertools import pairwise
 
@@ -9,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from advisorlake.llm import perplexity
+from advisorlake.llm import common, perplexity
 from tests.conftest import data_dir
 
 
@@ -91,3 +94,24 @@ def test_each_language_gets_its_share_of_the_sample(spark):
     ids = docs.where("doc_id % 2 = 0").select("doc_id")
     got = [int(r.text[1:]) for r in perplexity._texts_of(docs, ids).collect()]
     assert len(got) == len(set(got)) == 50 and sum(i >= 90 for i in got) == 5 and all(i % 2 == 0 for i in got)
+
+
+def test_pairs_of_common_and_other_words_get_the_same_gains(spark, monkeypatch):
+    # Invented words; each number of common words sends other pairs through the shuffle.
+    texts = spark.createDataFrame([("ab ab ab cd ab cd ef gh",), ("ab cd ij ef",)], "text string")
+    want = None
+    for most in (perplexity.COMMON, 2, 0):
+        monkeypatch.setattr(perplexity, "COMMON", most)
+        model = perplexity.train(texts)
+        got = dict(zip(model.frequent.tolist(), model.frequent_gains.tolist(), strict=True))
+        want = want or got
+        assert len(got) > 12 and got == pytest.approx(want)
+
+
+def test_training_leaves_only_the_results_on_disk(spark, monkeypatch):
+    # Invented sentences.
+    docs = spark.createDataFrame([(i, "the cat sat on the mat", "en") for i in range(9)], "doc_id long, text string, lang string")
+    root = tempfile.mkdtemp(prefix="quality-", dir="/tmp")
+    monkeypatch.setattr(common, "new_run_dir", lambda spark, name: f"{root}/{name}-{uuid.uuid4().hex}")
+    assert perplexity.score_quality(docs, docs.select("doc_id")).where("keep").count() == 9
+    assert {name.split("-")[0] for name in os.listdir(root)} == {"trusted", "perplexity"}
