@@ -229,7 +229,7 @@ def bloom_filter(hashes: DataFrame) -> np.ndarray:
     parts = hashes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part in parts.toLocalIterator():
+    for part in parts.collect():
         octets = np.frombuffer(part["bits"], np.uint8)
         found[(part["bucket"] - 1) * len(octets):][:len(octets)] = octets
     return found
@@ -244,6 +244,18 @@ def may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
+def among(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are in a sorted table, and their places in it.
+
+    The table is large and each task's Python process has one, so it is never
+    copied. Hashes that are in order are found several times faster.
+    """
+    at = np.searchsorted(table, hashes)
+    found = at < len(table)
+    found[found] = table[at[found]] == hashes[found]
+    return found, at[found]
+
+
 def _frequent_from(counts: DataFrame, most: int) -> int:
     """A least ``count`` that at most ``most`` rows reach."""
     # Levels of counts, so few that the driver can hold them.
@@ -275,13 +287,12 @@ def _gains(texts: DataFrame, store_counts: Store, store: Store) -> tuple[DataFra
     spelling = train_spelling(words.select("word"))
     shared = spark.sparkContext.broadcast(spelling)
 
-    @F.pandas_udf("struct<hash:long,spelled:double>")
-    def spell(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = [(_words(codes)[1], np.add.reduceat(shared.value[_sequences(codes)].astype(float), starts))
-                     for _, starts, codes in chunks(batch, GAP)]
-            yield pd.DataFrame({"hash": np.concatenate([p[0] for p in parts] or [np.empty(0, np.int64)]),
-                                "spelled": np.concatenate([p[1] for p in parts] or [np.empty(0)])})
+                     for _, starts, codes in chunks(batch["word"], GAP)]
+            yield pd.DataFrame({"word": np.concatenate([p[0] for p in parts] or [np.empty(0, np.int64)]),
+                                "spelled": np.concatenate([p[1] for p in parts] or [np.empty(0)]), "count": batch["count"].to_numpy()})
 
     # Single words: in how many different words' company they follow, and what their own pairs leave over.
     pair_discount = _discount(pairs, "count")
@@ -290,7 +301,8 @@ def _gains(texts: DataFrame, store_counts: Store, store: Store) -> tuple[DataFra
     discount = _discount(preceded, "contexts")
     sums = preceded.agg(F.sum("contexts").alias("contexts"), F.sum(discount).alias("left")).first()
     unseen = float(np.log(sums["left"] / sums["contexts"])) if sums["contexts"] else 0.0
-    spelled = words.select(spell("word").alias("of"), "count").select(F.col("of.hash").alias("word"), "of.spelled", "count")
+    # As a column, it would be computed twice: a join also asks whether its key is NULL.
+    spelled = words.mapInPandas(spell, "word long, spelled double, count long")
     counted = F.log((F.col("contexts") - discount) / F.lit(float(sums["contexts"] or 1)))
     gain = _gain(counted - unseen - F.col("spelled"))
     known = store_counts(
@@ -332,8 +344,6 @@ def _look_up(text: Column, model: TextModel, spark: SparkSession) -> Column:
     @F.pandas_udf("struct<chance:double,symbols:long,hashes:array<long>,times:array<long>>")
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         spelling, unseen, border, frequent, gains, bloom = shared.value
-        # One entry at the end, so that every search ends at one.
-        frequent, gains = np.append(frequent, np.iinfo(np.int64).max), np.append(gains, 0)
         for texts in batches:
             rows = []
             for count, starts, codes in chunks(texts, GAP):
@@ -345,14 +355,16 @@ def _look_up(text: Column, model: TextModel, spark: SparkSession) -> Column:
                 chance += np.bincount(owner, minlength=count) * unseen + border
                 before, after, pair_owner = _pairs(words, owner)
                 hashes, owner = np.append(words, _pair_hash(before, after)), np.append(owner, pair_owner)
-                at = np.searchsorted(frequent, hashes)
-                known = frequent[at] == hashes
-                chance += np.bincount(owner, np.where(known, gains[at], 0), count)
+                order = np.argsort(hashes)
+                hashes, owner = hashes[order], owner[order]
+                known, at = among(frequent, hashes)
+                chance += np.bincount(owner[known], gains[at], count)
                 # Most of the others were never learned and add nothing.
-                wanted = ~known & may_hold(bloom, hashes)
-                owner, hashes = owner[wanted], hashes[wanted]
-                order = np.lexsort((hashes, owner))
-                owner, hashes = owner[order], hashes[order]
+                hashes, owner = hashes[~known], owner[~known]
+                wanted = may_hold(bloom, hashes)
+                hashes, owner = hashes[wanted], owner[wanted]
+                order = np.argsort(owner, kind="stable")
+                hashes, owner = hashes[order], owner[order]
                 new = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(hashes) != 0))[:len(hashes)])
                 times = np.diff(np.append(new, len(hashes)))
                 cuts = np.searchsorted(owner[new], np.arange(1, count))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import tracemalloc
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -115,3 +118,32 @@ def test_training_leaves_only_the_results_on_disk(spark, monkeypatch):
     monkeypatch.setattr(common, "new_run_dir", lambda spark, name: f"{root}/{name}-{uuid.uuid4().hex}")
     assert perplexity.score_quality(docs, docs.select("doc_id")).where("keep").count() == 9
     assert {name.split("-")[0] for name in os.listdir(root)} == {"trusted", "perplexity"}
+
+
+def test_words_are_spelled_once(spark, monkeypatch, capsys):
+    # Invented words.
+    plans = {}
+
+    @contextmanager
+    def explained(session):
+        with common.short_lived_tables(session) as store:
+            def explain_and_store(df, name):
+                capsys.readouterr()
+                df.explain()
+                plans[name] = capsys.readouterr().out
+                return store(df, name)
+            yield explain_and_store
+
+    monkeypatch.setattr(perplexity, "short_lived_tables", explained)
+    perplexity.train(spark.createDataFrame([("ab cd ab",)], "text string"))
+    assert len(re.findall("ArrowEvalPython|MapInPandas", plans["vocabulary"])) == 1
+
+
+def test_a_table_of_frequent_entries_is_searched_in_place():
+    table = np.arange(0, 1 << 21, 2)
+    tracemalloc.start()
+    found, at = perplexity.among(table, np.array([-1, 0, 3, 8, 1 << 21]))
+    assert tracemalloc.get_traced_memory()[1] < table.nbytes / 10
+    tracemalloc.stop()
+    assert found.tolist() == [False, True, False, True, False] and at.tolist() == [0, 4]
+    assert not perplexity.among(table[:0], table[:3])[0].any()
