@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,20 +20,34 @@ def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def _write_and_read(df: DataFrame, path: str, key: str | None) -> DataFrame:
+    spark = df.sparkSession
+    if key is None:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"stored_{uuid.uuid4().hex}"
+    # In two halves, so that the shuffle files of only one are there at a time.
+    for half in range(2):
+        rows = df.where(F.pmod(F.xxhash64(key), F.lit(2)) == half)
+        rows.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(table, format="parquet", mode="append")
+    stored = spark.table(table)
+    # Only the catalog entry goes; the files stay, and what was read keeps their buckets.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+def materialize(df: DataFrame, name: str, key: str | None = None) -> DataFrame:
     """Write a result to shared storage once and read it back.
 
     Later steps then share one computation, and a lost executor costs a
-    re-read of files instead of a recomputation.
+    re-read of files instead of a recomputation. With a ``key``, rows are stored
+    in buckets by that column, and joins on it do not shuffle them again.
     """
-    spark = df.sparkSession
-    path = f"{new_run_dir(spark, name)}/data"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, f"{new_run_dir(df.sparkSession, name)}/data", key)
 
 
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A :func:`materialize` whose tables are removed when the block ends.
 
     For large intermediate results: nothing may read them after the block. Inside
@@ -40,10 +55,9 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str
     """
     folders = []
 
-    def store(df: DataFrame, name: str) -> DataFrame:
+    def store(df: DataFrame, name: str, key: str | None = None) -> DataFrame:
         folders.append(new_run_dir(spark, name))
-        df.write.parquet(folders[-1])
-        return spark.read.schema(df.schema).parquet(folders[-1])
+        return _write_and_read(df, folders[-1], key)
 
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting, "false")

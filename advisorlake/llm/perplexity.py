@@ -40,6 +40,7 @@ from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +59,12 @@ FILTER_BITS = 1 << 27
 FILTER_SHIFTS = (0, 32)
 # Most words whose figures every task holds to compute the gains of pairs.
 COMMON = 1 << 18
-# Turns in which rare words and pairs are looked up; the shuffle files of one turn are there at a time.
+# Turns in which documents are scored; the files that one turn needs are there at a time.
 TURNS = 4
 # Stands for a word before the first and after the last one.
 BORDER = 0
-# Writes a result under a name and reads it back.
-Store = Callable[[DataFrame, str], DataFrame]
+# Writes a result under a name, if asked in buckets by a column, and reads it back.
+Store = Callable[..., DataFrame]
 
 
 @cache
@@ -310,14 +311,15 @@ def _gains(texts: DataFrame, store_counts: Store, store: Store) -> tuple[DataFra
         .select("word", "count", "left", F.log(F.col("left") / F.col("total")).alias("back_off"), gain.alias("gain"),
                 # A border has no spelling.
                 F.coalesce(gain + unseen + F.col("spelled"), counted).alias("chance")), "vocabulary")
+    shared.destroy()
     border = known.where(F.col("word") == BORDER).select(F.col("chance") + F.col("back_off")).first()
 
     odds = F.log(F.col("count") - pair_discount) - F.log("left") - F.col("chance")
     common_from = _frequent_from(known.where("count IS NOT NULL"), COMMON)
     of_pairs = (_with_figure(_with_figure(pairs, "after", known, "chance", common_from), "before", known, "left", common_from)
-                .select(_pair_hash_of("before", "after").alias("hash"), "count", _gain(odds).cast("float").alias("gain")))
-    of_words = known.where("count IS NOT NULL").select(F.col("word").alias("hash"), "count", (F.col("gain") + F.col("back_off")).cast("float").alias("gain"))
-    gains = store(of_words.unionByName(of_pairs), "gains")
+                .select("count", _pair_hash_of("before", "after").alias("hash"), _gain(odds).cast("float").alias("gain")))
+    of_words = known.where("count IS NOT NULL").select("count", F.col("word").alias("hash"), (F.col("gain") + F.col("back_off")).cast("float").alias("gain"))
+    gains = store(of_words.unionByName(of_pairs), "gains", "hash")
     return gains, spelling, unseen, border[0] if border else 0.0
 
 
@@ -337,10 +339,8 @@ def train(texts: DataFrame, store: Store = materialize) -> TextModel:
     return TextModel(spelling, unseen, border, hashes, values, bloom_filter(rare.select("hash")), rare)
 
 
-def _look_up(text: Column, model: TextModel, spark: SparkSession) -> Column:
+def _look_up(text: Column, shared: Broadcast) -> Column:
     """Log probability and length of each text, and the words and pairs whose gains are still to be added."""
-    shared = spark.sparkContext.broadcast((model.spelling, model.unseen, model.border, model.frequent, model.frequent_gains, model.bloom))
-
     @F.pandas_udf("struct<chance:double,symbols:long,hashes:array<long>,times:array<long>>")
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         spelling, unseen, border, frequent, gains, bloom = shared.value
@@ -375,20 +375,27 @@ def _look_up(text: Column, model: TextModel, spark: SparkSession) -> Column:
 
 
 def perplexities(docs: DataFrame, model: TextModel, store: Store = materialize) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` per character of whole texts; NULL where there is none."""
-    found = store(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", _look_up(
-        F.col("text"), model, docs.sparkSession).alias("found")).select("row", "doc_id", "lang", "found.*"), "spelled")
-    rare = (found.select("row", F.explode(F.arrays_zip("hashes", "times")).alias("rare"))
-            .select("row", F.col("rare.hashes").alias("hash"), "rare.times"))
+    """``doc_id``, ``lang`` and ``perplexity`` per character of whole texts; NULL where there is none.
+
+    Documents take turns by their identifier, so ``docs`` is read once per turn.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((model.spelling, model.unseen, model.border, model.frequent, model.frequent_gains, model.bloom))
     turns = []
     for turn in range(TURNS):
-        mine = F.pmod("hash", F.lit(TURNS)) == turn
-        turns.append(store(rare.where(mine).join(model.gains.where(mine), "hash")
-                           .groupBy("row").agg(F.sum(F.col("gain") * F.col("times")).alias("added")), "added"))
-    added = reduce(DataFrame.unionByName, turns).groupBy("row").agg(F.sum("added").alias("added"))
-    chance = F.col("chance") + F.coalesce("added", F.lit(0.0))
-    return found.drop("hashes", "times").join(added, "row", "left").select(
-        "doc_id", "lang", F.when(F.col("symbols") > 0, F.round(F.exp(-chance / F.col("symbols")), 6)).alias("perplexity"))
+        mine = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(TURNS)) == turn)
+        with short_lived_tables(spark) as store_turn:
+            found = store_turn(mine.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", _look_up(
+                F.col("text"), shared).alias("found")).select("row", "doc_id", "lang", "found.*"), "spelled")
+            # The columns that differ from row to row stand together, which compresses better.
+            rare = (found.select("row", F.explode(F.arrays_zip("hashes", "times")).alias("rare"))
+                    .select("rare.times", F.col("rare.hashes").alias("hash"), "row"))
+            added = rare.join(model.gains, "hash").groupBy("row").agg(F.sum(F.col("gain") * F.col("times")).alias("added"))
+            chance = F.col("chance") + F.coalesce("added", F.lit(0.0))
+            turns.append(store(found.drop("hashes", "times").join(added, "row", "left").select(
+                "doc_id", "lang", F.when(F.col("symbols") > 0, F.round(F.exp(-chance / F.col("symbols")), 6)).alias("perplexity")), "perplexity"))
+    shared.destroy()
+    return reduce(DataFrame.unionByName, turns)
 
 
 def _withheld() -> Column:
@@ -409,7 +416,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTIL
     ids = materialize(trusted.select("doc_id", _withheld().alias("withheld")).distinct(), "trusted")
     with short_lived_tables(docs.sparkSession) as store:
         model = train(_texts_of(docs, ids.where(~F.col("withheld"))), store)
-        scored = materialize(perplexities(docs, model, store), "perplexity")
+        scored = perplexities(docs, model)
 
     def cut(values: Column, at: float) -> Column:
         return F.percentile_approx(values, F.lit(at), 10_000)

@@ -147,3 +147,26 @@ def test_a_table_of_frequent_entries_is_searched_in_place():
     tracemalloc.stop()
     assert found.tolist() == [False, True, False, True, False] and at.tolist() == [0, 4]
     assert not perplexity.among(table[:0], table[:3])[0].any()
+
+
+def test_documents_are_scored_in_turns(spark, monkeypatch):
+    # Invented sentences.
+    docs = spark.createDataFrame([(i, "the cat sat on the mat", "en") for i in range(40)], "doc_id long, text string, lang string")
+    model, root, held = perplexity.train(docs.select("text")), tempfile.mkdtemp(prefix="quality-", dir="/tmp"), []
+    monkeypatch.setattr(common, "new_run_dir", lambda spark, name: f"{root}/{name}-{uuid.uuid4().hex}")
+
+    def store(df, name):
+        found = [f"{root}/{folder}" for folder in os.listdir(root) if folder.startswith("spelled-")]
+        held.append(sum(spark.read.parquet(folder).count() for folder in found))
+        return common.materialize(df, name)
+
+    assert perplexity.perplexities(docs, model, store).count() == 40
+    assert len(held) == perplexity.TURNS and sum(held) == 40 and max(held) < 40
+
+
+def test_looking_up_does_not_shuffle_the_gains(spark, capsys):
+    # Invented words.
+    gains = perplexity.train(spark.createDataFrame([("ab cd ab",)], "text string")).gains
+    capsys.readouterr()
+    spark.range(9).withColumnRenamed("id", "hash").join(gains.hint("merge"), "hash").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
